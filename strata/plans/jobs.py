@@ -14,9 +14,14 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.operators.quality import RESULT_COLUMNS, stamp, summarize
+from strata.operators import profiling as P
 from strata.plans import audits as A
+from strata.plans import diagnostics as D
+from strata.plans import event_reports as E
 from strata.plans import gold as G
-from strata.plans.workspace import Workspace
+from strata.plans import reports as R
+from strata.plans.workspace import RAW_TABLES, Workspace
+from strata.streaming import events as EV
 
 log = logging.getLogger(__name__)
 
@@ -130,3 +135,187 @@ def run_audit_gate(spark: SparkSession, source_dir: str) -> DataFrame:
     silver = store_results(ws, _silver_results(ws), "resultados_silver")
     gold = store_results(ws, _gold_results(ws), "resultados_gold")
     return summarize(silver.unionByName(gold))
+
+
+# ---------------------------------------------------------------- diagnostics
+
+
+def list_school_duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """School codes on several census lines: verbatim repeats vs conflicting versions."""
+    return D.school_duplicate_keys(Workspace(spark, source_dir).raw("school_census"))
+
+
+def list_assessment_duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """(municipality, network) pairs with several Silver assessment rows."""
+    return D.assessment_duplicate_keys(Workspace(spark, source_dir).silver("aeeb_municipio"))
+
+
+def count_schools_without_assessment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Early-years schools whose municipality has no municipal-network result."""
+    ws = Workspace(spark, source_dir)
+    return D.schools_without_assessment(ws.silver("censo_escola"), ws.silver("aeeb_municipio"))
+
+
+def list_targets_without_assessment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Municipal target rows that never reach the Gold indicator."""
+    ws = Workspace(spark, source_dir)
+    return D.targets_without_assessment(ws.silver("metas_municipios"), ws.silver("aeeb_municipio"))
+
+
+def list_percent_range_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every Silver percentage outside 0-100."""
+    ws = Workspace(spark, source_dir)
+    return D.percent_range_violations(ws.silver("aeeb_municipio"), ws.silver("metas_municipios"))
+
+
+def list_coverage_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Municipal Gold rows without a 2025 target-sheet result or school context."""
+    return D.coverage_gaps_municipality(Workspace(spark, source_dir).gold("indicador_municipio"))
+
+
+def rank_gaps_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per state, the ten municipalities furthest below their 2025 target."""
+    return D.gap_ranking_by_state(Workspace(spark, source_dir).gold("indicador_municipio"))
+
+
+def list_dropped_sheet_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Target-sheet lines removed by cleaning, with the reason."""
+    ws = Workspace(spark, source_dir)
+    return D.target_sheet_dropped_lines(ws.raw("target_sheet_municipal"), ws.raw("target_sheet_state"))
+
+
+def report_sheet_parse_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Unparsable numbers of the municipal target sheet, stored beside the Silver table."""
+    ws = Workspace(spark, source_dir)
+    ws.lake.replace(D.target_sheet_parse_rejects(ws.raw("target_sheet_municipal")), "silver", "metas_municipios_rejeitos")
+    return ws.lake.read("silver", "metas_municipios_rejeitos")
+
+
+# ---------------------------------------------------------------- reports
+
+
+def reshape_target_trajectories(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Municipal target lines as one row per year and kind."""
+    return R.target_trajectory_long(Workspace(spark, source_dir).silver("metas_municipios"))
+
+
+def project_target_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+    """2023-2025 trend projected to 2030 against the 2030 target."""
+    return R.target_risk_projection(Workspace(spark, source_dir).silver("metas_municipios"))
+
+
+def pivot_state_networks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """State, municipal and public network results side by side per state."""
+    return R.state_network_results_pivot(Workspace(spark, source_dir).silver("aeeb_estado"))
+
+
+def summarize_school_facilities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Facility shares per state and urban/rural location."""
+    return R.school_facilities_by_state_location(Workspace(spark, source_dir).silver("censo_escola"))
+
+
+def estimate_schools_by_municipality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sketched distinct schools and exact lines per municipality."""
+    return R.approx_distinct_schools_by_municipality(Workspace(spark, source_dir).raw("school_census"))
+
+
+def estimate_literacy_quartiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sketched quartiles of the municipal result per state."""
+    return R.approx_literacy_quantiles_by_state(Workspace(spark, source_dir).gold("indicador_municipio"))
+
+
+# ---------------------------------------------------------------- profiles
+
+
+def _raw_sources(ws: Workspace) -> dict:
+    return {name: ws.raw(name) for name in RAW_TABLES}
+
+
+def profile_source_shapes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows, columns and column names of every raw source."""
+    return P.shape(_raw_sources(Workspace(spark, source_dir)))
+
+
+def profile_source_nulls(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULL counts of every raw source's columns that have any."""
+    return P.null_counts(_raw_sources(Workspace(spark, source_dir)))
+
+
+def preview_assessment_rows(spark: SparkSession, source_dir: str, n: int = 5) -> DataFrame:
+    """First ``n`` municipal assessment rows by municipality, network and year."""
+    from pyspark.sql import functions as F
+
+    from strata.operators.relational import preview
+
+    raw = Workspace(spark, source_dir).raw("assessment_municipal")
+    order = [
+        F.col("CO_MUNICIPIO").asc_nulls_last(), F.col("ID_TIPO_REDE").asc_nulls_last(),
+        F.col("NU_ANO_AVALIACAO").asc_nulls_last(),
+        *[F.col(c).asc_nulls_last() for c in raw.columns if c not in ("CO_MUNICIPIO", "ID_TIPO_REDE", "NU_ANO_AVALIACAO")],
+    ]
+    return preview(raw, n, order, position_col="position").withColumn("position", F.col("position").cast("int"))
+
+
+def _literacy_2025(ws: Workspace) -> DataFrame:
+    return ws.silver("metas_municipios")
+
+
+def profile_literacy_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean, exact median and sample standard deviation of the 2025 literacy percentage."""
+    return P.summary(_literacy_2025(Workspace(spark, source_dir)), "pc_alfabetizado_2025")
+
+
+def profile_literacy_histogram(spark: SparkSession, source_dir: str, bins: int = 30) -> DataFrame:
+    """Equal-width histogram of the 2025 literacy percentage."""
+    return P.histogram(_literacy_2025(Workspace(spark, source_dir)), "pc_alfabetizado_2025", bins)
+
+
+def profile_literacy_density(spark: SparkSession, source_dir: str, points: int = 200) -> DataFrame:
+    """Gaussian kernel density of the 2025 literacy percentage."""
+    return P.density(_literacy_2025(Workspace(spark, source_dir)), "pc_alfabetizado_2025", points)
+
+
+def profile_literacy_boxplot(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Box-plot statistics of the 2025 literacy percentage per state, by median."""
+    return P.box_stats(_literacy_2025(Workspace(spark, source_dir)), "sg_uf", "pc_alfabetizado_2025")
+
+
+def order_states_by_median(spark: SparkSession, source_dir: str) -> DataFrame:
+    """States ordered by the median 2025 literacy percentage of their municipalities."""
+    return P.order_by_median(_literacy_2025(Workspace(spark, source_dir)), "sg_uf", "pc_alfabetizado_2025").select(
+        "sg_uf", "median", "position"
+    )
+
+
+# ---------------------------------------------------------------- event log (batch)
+
+
+def _deliveries(ws: Workspace) -> DataFrame:
+    """Accepted deliveries of all messages, with their publish time."""
+    return EV.accepted(EV.decode(ws.raw("event_messages")), keep=("publish_time",))
+
+
+def event_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 13-column event log the stream produces, decoded in one batch."""
+    return EV.decode_events(Workspace(spark, source_dir).raw("event_messages"))
+
+
+def find_event_duplicate_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Event ids logged more than once: redeliveries vs republished events."""
+    return E.event_duplicate_ids(event_log(spark, source_dir))
+
+
+def find_event_gap_mismatches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Logged events whose gap disagrees with result minus target."""
+    return E.event_gap_mismatches(event_log(spark, source_dir))
+
+
+def measure_event_lateness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Deliveries per event type and delay band."""
+    return E.event_late_arrivals(_deliveries(Workspace(spark, source_dir)))
+
+
+def run_audit_event_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The event-log checks, stored with the run time."""
+    ws = Workspace(spark, source_dir)
+    return store_results(ws, A.audit_event_log(EV.decode_events(ws.raw("event_messages"))), "resultados_eventos")
