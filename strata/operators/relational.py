@@ -73,17 +73,20 @@ def first_per_key(
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def sample_n(df: DataFrame, n: int = 15, keys: Sequence[str] | None = None, seed: int = 0) -> DataFrame:
+def sample_n(
+    df: DataFrame, n: int = 15, keys: Sequence[str] | None = None, seed: int = 0, draw_col: str | None = None
+) -> DataFrame:
     """Exactly ``n`` rows drawn uniformly without replacement (all if fewer).
 
     Rows are ranked by a seeded hash (of ``keys`` when given, else of the whole
     row) and the ``n`` smallest are kept: a top-k that each task pre-trims to n
     rows, so nothing unbounded reaches one task.  The same seed and input give
-    the same draw.
+    the same draw.  ``draw_col`` keeps the draw key, which orders the drawn rows.
     """
     cols = [F.col(k) for k in keys] if keys else [F.col(c) for c in df.columns]
     ranked = df.withColumn("_draw", F.xxhash64(F.lit(seed), *cols))
-    return ranked.orderBy("_draw", *(keys or df.columns)).limit(n).drop("_draw")
+    drawn = ranked.orderBy("_draw", *(keys or df.columns)).limit(n)
+    return drawn.withColumnRenamed("_draw", draw_col) if draw_col else drawn.drop("_draw")
 
 
 def preview(df: DataFrame, n: int = 5, order_by: Sequence[Column] | None = None, position_col: str | None = None) -> DataFrame:

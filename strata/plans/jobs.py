@@ -319,3 +319,38 @@ def run_audit_event_log(spark: SparkSession, source_dir: str) -> DataFrame:
     """The event-log checks, stored with the run time."""
     ws = Workspace(spark, source_dir)
     return store_results(ws, A.audit_event_log(EV.decode_events(ws.raw("event_messages"))), "resultados_eventos")
+
+
+def compare_stream_with_gold(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Latest streamed indicator result per municipality against the Gold result."""
+    ws = Workspace(spark, source_dir)
+    return E.event_gold_drift(E.latest_per_key(_deliveries(ws)), ws.gold("indicador_municipio"))
+
+
+# ---------------------------------------------------------------- publishing
+
+
+def publish_indicator_events(spark: SparkSession, source_dir: str, n: int = 15, seed: int = 0) -> DataFrame:
+    """Draw ``n`` municipalities with a result from the Gold indicator, turn
+    them into update events of alternating type and write them as broker
+    messages into the lake's landing folder, where the event stream reads them.
+    Returns the messages as written (their count is logged)."""
+    from pyspark.sql import functions as F
+
+    from strata.operators.relational import sample_n
+
+    ws = Workspace(spark, source_dir)
+    eligible = ws.gold("indicador_municipio").where(F.col("pc_alfabetizado_aeeb_2025").isNotNull())
+    drawn = sample_n(eligible, n, seed=seed, draw_col="_draw")
+    messages = EV.as_messages(EV.encode(EV.to_events(drawn, "_draw")))
+    written = ws.lake.append(messages, "landing", "mensagens", EV.MESSAGE_SCHEMA)
+    log.info("published %d messages", written)
+    stored = ws.lake.read("landing", "mensagens")
+    return stored.select(
+        F.col("message_id").alias("event_id"),
+        F.col("attributes.event_type").alias("event_type"),
+        F.decode(F.col("data"), "UTF-8").alias("data"),
+        F.col("attributes.event_type").alias("attr_event_type"),
+        F.col("attributes.sg_uf").alias("attr_sg_uf"),
+        F.col("attributes.fonte").alias("attr_fonte"),
+    )

@@ -56,7 +56,7 @@ MESSAGE_SCHEMA = StructType([
 ])
 
 EVENT_SCHEMA = StructType([
-    StructField("event_id", StringType(), False),
+    StructField("event_id", StringType(), True),
     StructField("event_type", StringType(), True),
     StructField("event_ts", TimestampType(), True),
     StructField("ingest_ts", TimestampType(), True),
@@ -71,6 +71,9 @@ EVENT_SCHEMA = StructType([
     StructField("message_id", StringType(), True),
 ])
 EVENT_COLUMNS = [f.name for f in EVENT_SCHEMA.fields]
+# event_id is required: decoding falls back to the broker's message id, which
+# is never missing; Parquet stores every column as nullable, so the audit's
+# NULL check on event_id is what enforces it on stored data.
 
 QUARANTINE_COLUMNS = ["message_id", "publish_time", "data", "reason"]
 
