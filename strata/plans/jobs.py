@@ -354,3 +354,27 @@ def publish_indicator_events(spark: SparkSession, source_dir: str, n: int = 15,
         F.col("attributes.sg_uf").alias("attr_sg_uf"),
         F.col("attributes.fonte").alias("attr_fonte"),
     )
+
+
+# ---------------------------------------------------------------- models
+
+
+def fit_literacy_regression(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Least-squares fit of the municipal result on school context."""
+    from strata.plans.models import literacy_regression
+
+    return literacy_regression(Workspace(spark, source_dir).gold("indicador_municipio"))
+
+
+def score_target_attainment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Probability that each municipal row reaches its 2025 target."""
+    from strata.plans.models import attainment_classifier
+
+    return attainment_classifier(Workspace(spark, source_dir).gold("indicador_municipio"))
+
+
+def profile_municipalities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """K-means profiles of municipalities by result and school context."""
+    from strata.plans.models import municipality_clusters
+
+    return municipality_clusters(Workspace(spark, source_dir).gold("indicador_municipio"))
