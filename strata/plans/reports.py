@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.expressions import delta
-from strata.functions.measures import flag_share
+from strata.functions.measures import flag_share, mean
 from strata.operators.cleaning import require, segment
 from strata.plans.gold import TARGET_LABEL_MUNICIPAL
 
@@ -80,7 +80,7 @@ def state_network_results_pivot(state_assessment_silver: DataFrame) -> DataFrame
     net = F.col("id_tipo_rede")
     out = state_assessment_silver.groupBy("co_uf").agg(
         F.min("sg_uf").alias("sg_uf"),
-        *[F.avg(F.when(net == k, pc)).alias(f"pc_rede_{k}") for k in (2, 3, 5)],
+        *[mean(F.when(net == k, pc), digits=None).alias(f"pc_rede_{k}") for k in (2, 3, 5)],
     )
     return out.withColumn("diff_municipal_public", delta("pc_rede_3", "pc_rede_5"))
 
