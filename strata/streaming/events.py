@@ -104,47 +104,54 @@ def _convert(text: Column, kind: str) -> Column:
 
 def decode(messages: DataFrame, now: Column | None = None) -> DataFrame:
     """Every delivery with its decoded event columns and ``reason``: NULL when
-    accepted, else why it is rejected.  Other message columns pass through."""
+    accepted, else why it is rejected.  Other message columns pass through.
+
+    Intermediate values (the parsed variant, each typed key's text and its
+    conversion) are separate columns, so each is computed once per row; written
+    inline, the conditional branches would re-evaluate them.
+    """
     body = F.col("data").cast("string")
-    utf8 = F.is_valid_utf8(body)
-    v = F.when(utf8, F.try_parse_json(body))
-    kind = F.schema_of_variant(F.col("_v"))
-    staged = messages.withColumn("_utf8", utf8).withColumn("_v", v)
-    texts = {k: _text(F.col("_v"), k) for k in TYPED_KEYS}
-    typed = {k: _convert(texts[k], kind_) for k, kind_ in TYPED_KEYS.items()}
+    staged = messages.withColumn("_body", F.when(F.is_valid_utf8(body), body))
+    staged = staged.withColumn("_v", F.try_parse_json(F.col("_body")))
+    staged = staged.select(
+        "*",
+        *[_text(F.col("_v"), k).alias(f"_t_{k}") for k in TYPED_KEYS],
+        _text(F.col("_v"), "event_id").alias("_event_id"),
+        F.variant_get(F.col("_v"), "$.fonte", "variant").alias("_fonte"),
+    )
+    staged = staged.select("*", *[_convert(F.col(f"_t_{k}"), kind).alias(f"_c_{k}") for k, kind in TYPED_KEYS.items()])
     bad = F.lit(False)
     for k in TYPED_KEYS:
-        bad = bad | (texts[k].isNotNull() & typed[k].isNull())
+        bad = bad | (F.col(f"_t_{k}").isNotNull() & F.col(f"_c_{k}").isNull())
     reason = (
-        F.when(~F.col("_utf8"), F.lit(INVALID_UTF8))
+        F.when(F.col("_body").isNull(), F.lit(INVALID_UTF8))
         .when(F.col("_v").isNull(), F.lit(INVALID_JSON))
-        .when(~kind.startswith("OBJECT"), F.lit(NOT_OBJECT))
+        .when(~F.col("_body").rlike(r"^\s*\{"), F.lit(NOT_OBJECT))
         .when(bad, F.lit(BAD_VALUE))
     )
-    payload_id = _text(F.col("_v"), "event_id")
-    fonte_raw = F.variant_get(F.col("_v"), "$.fonte", "variant")
     fonte = (
-        F.when(fonte_raw.isNull(), F.lit(DEFAULT_SOURCE))
-        .when(F.is_variant_null(fonte_raw), F.lit(None).cast("string"))
-        .otherwise(_text(F.col("_v"), "fonte"))
+        F.when(F.col("_fonte").isNull(), F.lit(DEFAULT_SOURCE))
+        .when(F.is_variant_null(F.col("_fonte")), F.lit(None).cast("string"))
+        .otherwise(F.try_variant_get(F.col("_fonte"), "$", "string"))
     )
-    return staged.select(
-        "*",
+    payload_id = F.col("_event_id")
+    out = staged.select(
+        *messages.columns,
         reason.alias("reason"),
-        F.when((payload_id.isNotNull()) & (payload_id != F.lit("")), payload_id)
-        .otherwise(F.col("message_id")).alias("event_id"),
+        F.when(payload_id.isNotNull() & (payload_id != F.lit("")), payload_id).otherwise(F.col("message_id")).alias("event_id"),
         _text(F.col("_v"), "event_type").alias("event_type"),
-        typed["event_ts"].alias("event_ts"),
+        F.col("_c_event_ts").alias("event_ts"),
         (now if now is not None else F.current_timestamp()).alias("ingest_ts"),
-        typed["co_municipio"].alias("co_municipio"),
+        F.col("_c_co_municipio").alias("co_municipio"),
         _text(F.col("_v"), "sg_uf").alias("sg_uf"),
         _text(F.col("_v"), "no_municipio").alias("no_municipio"),
-        typed["pc_alfabetizado"].alias("pc_alfabetizado"),
-        typed["meta_2025"].alias("meta_2025"),
-        typed["gap_meta_2025"].alias("gap_meta_2025"),
+        F.col("_c_pc_alfabetizado").alias("pc_alfabetizado"),
+        F.col("_c_meta_2025").alias("meta_2025"),
+        F.col("_c_gap_meta_2025").alias("gap_meta_2025"),
         fonte.alias("fonte"),
-        F.when(F.col("_utf8"), body).alias("payload_json"),
-    ).drop("_utf8", "_v")
+        F.col("_body").alias("payload_json"),
+    )
+    return out
 
 
 def accepted(decoded: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
