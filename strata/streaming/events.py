@@ -154,14 +154,27 @@ def decode(messages: DataFrame, now: Column | None = None) -> DataFrame:
     return out
 
 
+def _by_verdict(decoded: DataFrame, accepted_rows: bool) -> DataFrame:
+    """Rows whose ``reason`` is NULL (accepted) or not (rejected).
+
+    A plain filter on ``reason`` would be pushed below the decoding projections
+    with the whole decoding expression substituted into it, parsing each body
+    again for every reference.  Routing the verdict through a one-element
+    generator keeps the test above the decoding, which then runs once per row.
+    """
+    verdict = decoded.select("*", F.explode(F.array(F.col("reason"))).alias("_verdict"))
+    cond = F.col("_verdict").isNull() if accepted_rows else F.col("_verdict").isNotNull()
+    return verdict.where(cond).drop("_verdict")
+
+
 def accepted(decoded: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Accepted deliveries as event-log rows (plus any ``keep`` columns)."""
-    return decoded.where(F.col("reason").isNull()).select(*EVENT_COLUMNS, *keep)
+    return _by_verdict(decoded, True).select(*EVENT_COLUMNS, *keep)
 
 
 def rejected(decoded: DataFrame) -> DataFrame:
     """Rejected deliveries with the message as received and the reason."""
-    return decoded.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
+    return _by_verdict(decoded, False).select(*QUARANTINE_COLUMNS)
 
 
 def decode_events(messages: DataFrame, now: Column | None = None) -> DataFrame:
