@@ -12,9 +12,11 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strata.operators.quality import RESULT_COLUMNS, stamp, summarize
 from strata.operators import profiling as P
+from strata.operators.relational import preview, sample_n
 from strata.plans import audits as A
 from strata.plans import diagnostics as D
 from strata.plans import event_reports as E
@@ -243,10 +245,6 @@ def profile_source_nulls(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def preview_assessment_rows(spark: SparkSession, source_dir: str, n: int = 5) -> DataFrame:
     """First ``n`` municipal assessment rows by municipality, network and year."""
-    from pyspark.sql import functions as F
-
-    from strata.operators.relational import preview
-
     raw = Workspace(spark, source_dir).raw("assessment_municipal")
     order = [
         F.col("CO_MUNICIPIO").asc_nulls_last(), F.col("ID_TIPO_REDE").asc_nulls_last(),
@@ -335,10 +333,6 @@ def publish_indicator_events(spark: SparkSession, source_dir: str, n: int = 15,
     them into update events of alternating type and write them as broker
     messages into the lake's landing folder, where the event stream reads them.
     Returns the messages as written (their count is logged)."""
-    from pyspark.sql import functions as F
-
-    from strata.operators.relational import sample_n
-
     ws = Workspace(spark, source_dir)
     eligible = ws.gold("indicador_municipio").where(F.col("pc_alfabetizado_aeeb_2025").isNotNull())
     drawn = sample_n(eligible, n, seed=seed, draw_col="_draw")
