@@ -211,6 +211,11 @@ def pivot_state_networks(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.state_network_results_pivot(Workspace(spark, source_dir).silver("aeeb_estado"))
 
 
+def pivot_municipal_networks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """State, municipal and public network results side by side per municipality."""
+    return R.municipal_network_results_pivot(Workspace(spark, source_dir).silver("aeeb_municipio"))
+
+
 def summarize_school_facilities(spark: SparkSession, source_dir: str) -> DataFrame:
     """Facility shares per state and urban/rural location."""
     return R.school_facilities_by_state_location(Workspace(spark, source_dir).silver("censo_escola"))

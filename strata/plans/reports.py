@@ -73,18 +73,29 @@ def target_risk_projection(targets_silver: DataFrame, horizon: int = 2030) -> Da
     ).withColumn("at_risk", F.col("projected_2030") < F.col("meta_2030"))
 
 
-def state_network_results_pivot(state_assessment_silver: DataFrame) -> DataFrame:
-    """Per state: state (2), municipal (3) and all-public (5) network results
-    side by side, and municipal minus public."""
+def _network_pivot(assessment_silver: DataFrame, key: str, labels: list[str]) -> DataFrame:
     pc = F.col("pc_aluno_alfabetizado")
     net = F.col("id_tipo_rede")
-    out = state_assessment_silver.groupBy("co_uf").agg(
-        F.min("sg_uf").alias("sg_uf"),
+    out = assessment_silver.groupBy(key).agg(
+        *[F.min(c).alias(c) for c in labels],
         *[mean(F.when(net == k, pc), digits=None).alias(f"pc_rede_{k}") for k in (2, 3, 5)],
     )
     return out.withColumn("diff_municipal_public", delta("pc_rede_3", "pc_rede_5"))
 
 
+def state_network_results_pivot(state_assessment_silver: DataFrame) -> DataFrame:
+    """Per state: state (2), municipal (3) and all-public (5) network results
+    side by side (mean of the non-NULL results), and municipal minus public."""
+    return _network_pivot(state_assessment_silver, "co_uf", ["sg_uf"])
+
+
+def municipal_network_results_pivot(assessment_silver: DataFrame) -> DataFrame:
+    """Per municipality: state, municipal and all-public network results side
+    by side (mean of the non-NULL results over its rows), and municipal minus
+    public, to see where municipal schools trail the public average."""
+    return _network_pivot(assessment_silver, "co_municipio", ["co_uf", "sg_uf", "no_municipio"])
+
+
 def school_facilities_by_state_location(schools_silver: DataFrame) -> DataFrame:
     """Per (state, urban/rural location): lines, distinct schools and facility shares (0-1)."""
     return schools_silver.groupBy("co_uf", "tp_localizacao").agg(
@@ -128,7 +139,7 @@ def approx_literacy_quantiles_by_state(municipal_gold: DataFrame, accuracy: int
 
 
 __all__ = [
-    "target_trajectory_long", "target_risk_projection", "state_network_results_pivot",
+    "target_trajectory_long", "target_risk_projection", "state_network_results_pivot", "municipal_network_results_pivot",
     "school_facilities_by_state_location", "approx_distinct_schools_by_municipality",
     "approx_literacy_quantiles_by_state",
 ]

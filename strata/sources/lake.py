@@ -1,9 +1,11 @@
 """Layered table store: Bronze / Silver / Gold tables kept as Parquet folders.
 
 ``Lake.replace`` writes a new version into a staging folder and only then swaps
-it in, so a failed write leaves the previous table readable; the replaced
-version is moved aside (never deleted).  The row count is taken with an
-``Observation`` during the write itself, so reporting it costs no second pass.
+it in, so a failed write leaves the previous table readable.  A replaced
+version is moved aside and kept, unless this same ``Lake`` wrote it earlier in
+the run (as a streaming upsert does every micro-batch), in which case it is
+removed.  The row count is taken with an ``Observation`` during the write
+itself, so reporting it costs no second pass.
 
 Where the lake lives: an explicit root, else a folder inside the shared folder
 the cluster names in ``spark.checkpoint.dir``.  A local session with no such
@@ -50,6 +52,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def _delete(spark: SparkSession, path: str) -> None:
+    fs, p = _hadoop_fs(spark, path)
+    fs.delete(p, True)
+
+
 def _rename(spark: SparkSession, src: str, dst: str) -> None:
     fs, s = _hadoop_fs(spark, src)
     _, d = _hadoop_fs(spark, dst)
@@ -64,6 +71,10 @@ class Lake:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Table versions this Lake wrote in this run; only these may be removed
+        # when replaced again (a streaming upsert replaces its table every
+        # micro-batch), versions found on disk are moved aside and kept.
+        self._written: set[str] = set()
 
     @classmethod
     def for_run(cls, spark: SparkSession, root: str | None = None) -> "Lake":
@@ -91,9 +102,14 @@ class Lake:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(staging)
         final = self.path(layer, name)
+        aside = None
         if path_exists(self.spark, final):
-            _rename(self.spark, final, f"{self.root}/{layer}/_replaced/{name}-{uuid.uuid4().hex}")
+            aside = f"{self.root}/{layer}/_replaced/{name}-{uuid.uuid4().hex}"
+            _rename(self.spark, final, aside)
         _rename(self.spark, staging, final)
+        if aside is not None and final in self._written:
+            _delete(self.spark, aside)
+        self._written.add(final)
         return int(obs.get["rows"])
 
     def append(self, df: DataFrame, layer: str, name: str, schema: StructType) -> int:

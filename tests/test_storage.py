@@ -60,3 +60,16 @@ def test_list_files(spark, scratch):
     got = {r["path"]: r["length"] for r in list_files(spark, scratch, "*.csv").collect()}
     assert got == {os.path.join(scratch, "a/x.csv"): 3, os.path.join(scratch, "a/b/y.csv"): 5}
     assert list_files(spark, os.path.join(scratch, "empty"), "*.csv").count() == 0
+
+
+def test_replace_removes_only_versions_written_in_this_run(spark, scratch):
+    first = Lake(spark, scratch)
+    first.replace(spark.range(1), "gold", "t")
+    second = Lake(spark, scratch)
+    second.replace(spark.range(2), "gold", "t")
+    aside = os.path.join(scratch, "gold", "_replaced")
+    assert len(os.listdir(aside)) == 1
+    for n in range(3, 6):
+        second.replace(spark.range(n), "gold", "t")
+    assert len(os.listdir(aside)) == 1
+    assert second.read("gold", "t").count() == 5
