@@ -206,6 +206,11 @@ def project_target_risk(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.target_risk_projection(Workspace(spark, source_dir).silver("metas_municipios"))
 
 
+def project_state_target_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+    """2023-2025 trend of each state's public-network result projected to 2030."""
+    return R.state_target_risk_projection(G.state_targets_resolved(Workspace(spark, source_dir).silver("metas_ufs")))
+
+
 def pivot_state_networks(spark: SparkSession, source_dir: str) -> DataFrame:
     """State, municipal and public network results side by side per state."""
     return R.state_network_results_pivot(Workspace(spark, source_dir).silver("aeeb_estado"))

@@ -56,23 +56,32 @@ def _least_squares(points: list[tuple[int, Column]]) -> tuple[Column, Column, Co
     return n, F.when(n >= 2, sxy / sxx), F.struct(xbar.alias("x"), ybar.alias("y"))
 
 
-def target_risk_projection(targets_silver: DataFrame, horizon: int = 2030) -> DataFrame:
-    """Least-squares trend of the 2023-2025 results projected to ``horizon``;
-    at risk when the projection falls short of that year's target."""
-    rows = require(segment(targets_silver, "tp_rede", TARGET_LABEL_MUNICIPAL), ["co_municipio"]).distinct()
+def _projection(rows: DataFrame, ids: list[str], horizon: int) -> DataFrame:
     n, slope, centre = _least_squares([(y, F.col(f"pc_alfabetizado_{y}")) for y in RESULT_YEARS])
     fitted = rows.select(
-        "co_municipio", F.col(f"meta_{horizon}").alias("meta_2030"),
+        *ids, F.col(f"meta_{horizon}").alias("meta_2030"),
         n.cast("int").alias("n_points"), slope.alias("slope"), centre.alias("_c"),
     )
     projected = F.col("_c.y") + F.col("slope") * (F.lit(float(horizon)) - F.col("_c.x"))
     return fitted.select(
-        "co_municipio", "n_points", "slope",
+        *ids, "n_points", "slope",
         F.when(F.col("slope").isNotNull(), projected).alias("projected_2030"),
         "meta_2030",
     ).withColumn("at_risk", F.col("projected_2030") < F.col("meta_2030"))
 
 
+def target_risk_projection(targets_silver: DataFrame, horizon: int = 2030) -> DataFrame:
+    """Least-squares trend of the 2023-2025 results projected to ``horizon``;
+    at risk when the projection falls short of that year's target."""
+    rows = require(segment(targets_silver, "tp_rede", TARGET_LABEL_MUNICIPAL), ["co_municipio"]).distinct()
+    return _projection(rows, ["co_municipio"], horizon)
+
+
+def state_target_risk_projection(resolved_state_targets: DataFrame, horizon: int = 2030) -> DataFrame:
+    """The same projection for each state's resolved public-network targets."""
+    return _projection(resolved_state_targets, ["co_uf", "no_uf"], horizon)
+
+
 def _network_pivot(assessment_silver: DataFrame, key: str, labels: list[str]) -> DataFrame:
     pc = F.col("pc_aluno_alfabetizado")
     net = F.col("id_tipo_rede")
@@ -139,7 +148,7 @@ def approx_literacy_quantiles_by_state(municipal_gold: DataFrame, accuracy: int
 
 
 __all__ = [
-    "target_trajectory_long", "target_risk_projection", "state_network_results_pivot", "municipal_network_results_pivot",
+    "target_trajectory_long", "target_risk_projection", "state_target_risk_projection", "state_network_results_pivot", "municipal_network_results_pivot",
     "school_facilities_by_state_location", "approx_distinct_schools_by_municipality",
     "approx_literacy_quantiles_by_state",
 ]
