@@ -106,20 +106,13 @@ def decode(messages: DataFrame, now: Column | None = None) -> DataFrame:
     """Every delivery with its decoded event columns and ``reason``: NULL when
     accepted, else why it is rejected.  Other message columns pass through.
 
-    Intermediate values (the parsed variant, each typed key's text and its
-    conversion) are separate columns, so each is computed once per row; written
-    inline, the conditional branches would re-evaluate them.
+    One ``select`` whose later columns refer to earlier ones by alias: Spark
+    plans those as stacked projections, so the body is parsed once and each
+    typed key is extracted and converted once per row (written inline, the
+    conditional branches would re-evaluate them), while the whole decoding is
+    analysed in a single step, which matters for small micro-batches.
     """
     body = F.col("data").cast("string")
-    staged = messages.withColumn("_body", F.when(F.is_valid_utf8(body), body))
-    staged = staged.withColumn("_v", F.try_parse_json(F.col("_body")))
-    staged = staged.select(
-        "*",
-        *[_text(F.col("_v"), k).alias(f"_t_{k}") for k in TYPED_KEYS],
-        _text(F.col("_v"), "event_id").alias("_event_id"),
-        F.variant_get(F.col("_v"), "$.fonte", "variant").alias("_fonte"),
-    )
-    staged = staged.select("*", *[_convert(F.col(f"_t_{k}"), kind).alias(f"_c_{k}") for k, kind in TYPED_KEYS.items()])
     bad = F.lit(False)
     for k in TYPED_KEYS:
         bad = bad | (F.col(f"_t_{k}").isNotNull() & F.col(f"_c_{k}").isNull())
@@ -135,8 +128,14 @@ def decode(messages: DataFrame, now: Column | None = None) -> DataFrame:
         .otherwise(F.try_variant_get(F.col("_fonte"), "$", "string"))
     )
     payload_id = F.col("_event_id")
-    out = staged.select(
+    return messages.select(
         *messages.columns,
+        F.when(F.is_valid_utf8(body), body).alias("_body"),
+        F.try_parse_json(F.col("_body")).alias("_v"),
+        *[_text(F.col("_v"), k).alias(f"_t_{k}") for k in TYPED_KEYS],
+        _text(F.col("_v"), "event_id").alias("_event_id"),
+        F.variant_get(F.col("_v"), "$.fonte", "variant").alias("_fonte"),
+        *[_convert(F.col(f"_t_{k}"), kind).alias(f"_c_{k}") for k, kind in TYPED_KEYS.items()],
         reason.alias("reason"),
         F.when(payload_id.isNotNull() & (payload_id != F.lit("")), payload_id).otherwise(F.col("message_id")).alias("event_id"),
         _text(F.col("_v"), "event_type").alias("event_type"),
@@ -151,30 +150,28 @@ def decode(messages: DataFrame, now: Column | None = None) -> DataFrame:
         fonte.alias("fonte"),
         F.col("_body").alias("payload_json"),
     )
-    return out
 
 
-def _by_verdict(decoded: DataFrame, accepted_rows: bool) -> DataFrame:
-    """Rows whose ``reason`` is NULL (accepted) or not (rejected).
+def _by_verdict(decoded: DataFrame, columns: list[str], accepted_rows: bool) -> DataFrame:
+    """The given columns of rows whose ``reason`` is NULL (accepted) or not.
 
-    A plain filter on ``reason`` would be pushed below the decoding projections
-    with the whole decoding expression substituted into it, parsing each body
-    again for every reference.  Routing the verdict through a one-element
-    generator keeps the test above the decoding, which then runs once per row.
+    A plain filter on ``reason`` would be pushed below the decoding with the
+    whole decoding expression substituted into it, parsing each body again for
+    every reference.  Selecting through a one-element array filtered by the
+    verdict keeps the test above the decoding, which then runs once per row.
     """
-    verdict = decoded.select("*", F.explode(F.array(F.col("reason"))).alias("_verdict"))
-    cond = F.col("_verdict").isNull() if accepted_rows else F.col("_verdict").isNotNull()
-    return verdict.where(cond).drop("_verdict")
+    keep = (lambda _: F.col("reason").isNull()) if accepted_rows else (lambda _: F.col("reason").isNotNull())
+    return decoded.select(F.inline(F.filter(F.array(F.struct(*columns)), keep)))
 
 
 def accepted(decoded: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Accepted deliveries as event-log rows (plus any ``keep`` columns)."""
-    return _by_verdict(decoded, True).select(*EVENT_COLUMNS, *keep)
+    return _by_verdict(decoded, [*EVENT_COLUMNS, *keep], True)
 
 
 def rejected(decoded: DataFrame) -> DataFrame:
     """Rejected deliveries with the message as received and the reason."""
-    return _by_verdict(decoded, False).select(*QUARANTINE_COLUMNS)
+    return _by_verdict(decoded, QUARANTINE_COLUMNS, False)
 
 
 def decode_events(messages: DataFrame, now: Column | None = None) -> DataFrame:
