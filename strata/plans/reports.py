@@ -19,9 +19,9 @@ from strata.plans.gold import TARGET_LABEL_MUNICIPAL
 RESULT_YEARS = (2023, 2024, 2025)
 TARGET_YEARS = tuple(range(2024, 2031))
 # Relative standard error asked of the distinct-count sketch (HyperLogLog++).
-DISTINCT_RSD = 0.01
+DISTINCT_RSD = 0.02
 # Rank accuracy of approximate percentiles: rank error at most n / accuracy.
-PERCENTILE_ACCURACY = 10000
+PERCENTILE_ACCURACY = 1000
 
 
 def target_trajectory_long(targets_silver: DataFrame) -> DataFrame:

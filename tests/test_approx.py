@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from strata.plans import jobs
 from strata.plans import reports as R
 
 
-def test_distinct_schools_within_bounds(spark, root):
-    src = f"{root}/sf0.1"
+@pytest.mark.parametrize("sample", ["sf0.01", "sf0.1", "odd"])
+def test_distinct_schools_within_bounds(spark, root, sample):
+    src = f"{root}/{sample}"
     approx = {r["co_municipio"]: (r["n_lines"], r["approx_schools"]) for r in jobs.estimate_schools_by_municipality(spark, src).collect()}
     census = spark.read.parquet(f"{src}/school_census.parquet").where("CO_ENTIDADE IS NOT NULL AND CO_MUNICIPIO IS NOT NULL")
     exact = {r[0]: (r[1], r[2]) for r in census.groupBy("CO_MUNICIPIO").agg(F.count(F.lit(1)), F.count_distinct("CO_ENTIDADE")).collect()}
@@ -23,8 +25,9 @@ def test_distinct_schools_within_bounds(spark, root):
     assert within10 >= 0.95 * len(exact)
 
 
-def test_quartile_ranks_within_bounds(spark, root):
-    src = f"{root}/sf0.1"
+@pytest.mark.parametrize("sample", ["sf0.01", "sf0.1"])
+def test_quartile_ranks_within_bounds(spark, root, sample):
+    src = f"{root}/{sample}"
     gold = jobs.build_gold_municipality_indicator(spark, src)
     q = {r["co_uf"]: r for r in R.approx_literacy_quantiles_by_state(gold).collect()}
     values = {}
