@@ -226,6 +226,11 @@ def summarize_school_facilities(spark: SparkSession, source_dir: str) -> DataFra
     return R.school_facilities_by_state_location(Workspace(spark, source_dir).silver("censo_escola"))
 
 
+def summarize_school_resources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Early-years enrolment, teachers and classes per state and school network."""
+    return R.school_resources_by_state_network(Workspace(spark, source_dir).silver("censo_escola"))
+
+
 def estimate_schools_by_municipality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sketched distinct schools and exact lines per municipality."""
     return R.approx_distinct_schools_by_municipality(Workspace(spark, source_dir).raw("school_census"))

@@ -11,10 +11,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions.expressions import delta
-from strata.functions.measures import flag_share, mean
+from strata.functions.expressions import delta, ratio
+from strata.functions.measures import flag_share, mean, total
 from strata.operators.cleaning import require, segment
-from strata.plans.gold import TARGET_LABEL_MUNICIPAL
+from strata.plans.gold import TARGET_LABEL_MUNICIPAL, early_years_schools
 
 RESULT_YEARS = (2023, 2024, 2025)
 TARGET_YEARS = tuple(range(2024, 2031))
@@ -118,6 +118,26 @@ def school_facilities_by_state_location(schools_silver: DataFrame) -> DataFrame:
     )
 
 
+def school_resources_by_state_network(schools_silver: DataFrame) -> DataFrame:
+    """Per (state, school network): early-years schools, their early-years
+    enrolment, teachers and classes (NULL as 0), pupils per teacher and per
+    class, and the internet share, to compare how networks are resourced."""
+    lines = early_years_schools(schools_silver, "co_uf")
+    agg = lines.groupBy("co_uf", "tp_dependencia").agg(
+        F.count_distinct("co_entidade").alias("n_schools"),
+        total("qt_mat_fund_ai").alias("total_mat_fund_ai"),
+        total("qt_doc_fund_ai").alias("total_doc_fund_ai"),
+        total("qt_tur_fund_ai").alias("total_tur_fund_ai"),
+        flag_share("in_internet").alias("pct_internet"),
+    )
+    return agg.select(
+        "co_uf", "tp_dependencia", "n_schools", "total_mat_fund_ai", "total_doc_fund_ai", "total_tur_fund_ai",
+        ratio("total_mat_fund_ai", "total_doc_fund_ai").alias("alunos_por_docente"),
+        ratio("total_mat_fund_ai", "total_tur_fund_ai").alias("alunos_por_turma"),
+        "pct_internet",
+    )
+
+
 def approx_distinct_schools_by_municipality(census: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
     """Exact line count and sketched distinct-school count per municipality.
 
@@ -149,6 +169,6 @@ def approx_literacy_quantiles_by_state(municipal_gold: DataFrame, accuracy: int
 
 __all__ = [
     "target_trajectory_long", "target_risk_projection", "state_target_risk_projection", "state_network_results_pivot", "municipal_network_results_pivot",
-    "school_facilities_by_state_location", "approx_distinct_schools_by_municipality",
+    "school_facilities_by_state_location", "school_resources_by_state_network", "approx_distinct_schools_by_municipality",
     "approx_literacy_quantiles_by_state",
 ]
