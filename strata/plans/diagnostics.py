@@ -32,8 +32,15 @@ def _versions(df: DataFrame) -> DataFrame:
 
 def school_duplicate_keys(census: DataFrame) -> DataFrame:
     """School codes on more than one census line: line count, distinct
-    versions over all columns, and whether the versions conflict."""
-    versions = _versions(require(census, ["CO_ENTIDADE"]))
+    versions over all columns, and whether the versions conflict.
+
+    Codes are counted first from the code column alone; only the lines of
+    codes that repeat (a small share of the census) are then grouped by their
+    full content, so the wide rows of unique schools are never shuffled.
+    """
+    lines = require(census, ["CO_ENTIDADE"])
+    repeated = lines.groupBy("CO_ENTIDADE").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("CO_ENTIDADE")
+    versions = _versions(lines.join(repeated, "CO_ENTIDADE", "left_semi"))
     return (
         versions.groupBy(F.col("CO_ENTIDADE").alias("co_entidade"))
         .agg(F.sum("_lines").alias("n_lines"), F.count(F.lit(1)).alias("n_versions"))
