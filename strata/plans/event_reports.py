@@ -26,15 +26,17 @@ LATEST_COLUMNS = [
 
 
 def event_duplicate_ids(log: DataFrame) -> DataFrame:
-    """Event ids on more than one log row, with distinct deliveries and payloads."""
-    return (
-        log.groupBy("event_id")
-        .agg(
-            F.count(F.lit(1)).alias("n_rows"),
-            F.count_distinct("message_id").alias("n_messages"),
-            F.count_distinct("payload_json").alias("n_payloads"),
-        )
-        .where(F.col("n_rows") > 1)
+    """Event ids on more than one log row, with distinct deliveries and payloads.
+
+    Ids are counted from the id column alone first; distinct message ids and
+    payload texts are then computed only over the rows of ids that repeat, so
+    the payloads of the (vast majority of) single events are never shuffled.
+    """
+    repeated = log.groupBy("event_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("event_id")
+    return log.join(repeated, "event_id", "left_semi").groupBy("event_id").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_distinct("message_id").alias("n_messages"),
+        F.count_distinct("payload_json").alias("n_payloads"),
     )
 
 

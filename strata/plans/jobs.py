@@ -309,8 +309,8 @@ def _deliveries(ws: Workspace) -> DataFrame:
 
 
 def event_log(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The 13-column event log the stream produces, decoded in one batch."""
-    return EV.decode_events(Workspace(spark, source_dir).raw("event_messages"))
+    """The 13-column event log the stream produces, decoded in one batch and stored."""
+    return Workspace(spark, source_dir).event_log()
 
 
 def find_event_duplicate_ids(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -331,7 +331,7 @@ def measure_event_lateness(spark: SparkSession, source_dir: str) -> DataFrame:
 def run_audit_event_log(spark: SparkSession, source_dir: str) -> DataFrame:
     """The event-log checks, stored with the run time."""
     ws = Workspace(spark, source_dir)
-    return store_results(ws, A.audit_event_log(EV.decode_events(ws.raw("event_messages"))), "resultados_eventos")
+    return store_results(ws, A.audit_event_log(ws.event_log()), "resultados_eventos")
 
 
 def compare_stream_with_gold(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from strata.plans import gold as G
 from strata.plans.silver import SILVER_TABLES
 from strata.sources.lake import Lake
 from strata.session import configure
+from strata.streaming.events import decode_events
 
 log = logging.getLogger(__name__)
 
@@ -58,6 +59,13 @@ class Workspace:
             return self._write(layer, name, self._build_gold(name))
         raise KeyError(f"unknown table {layer}.{name}")
 
+    def event_log(self) -> DataFrame:
+        """The Bronze event log: every accepted delivery of the raw messages,
+        decoded once and stored, as the event stream would have appended it."""
+        if ("bronze", "eventos_streaming") in self.rows:
+            return self.lake.read("bronze", "eventos_streaming")
+        return self._write("bronze", "eventos_streaming", decode_events(self.raw("event_messages")))
+
     def silver(self, name: str) -> DataFrame:
         return self.table("silver", name)
 
