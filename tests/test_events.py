@@ -156,3 +156,15 @@ def test_published_events_decode_back(spark):
     assert back[2]["event_type"] == EV.EVENT_TARGET and back[2]["pc_alfabetizado"] == 60.0
     assert back[1]["no_municipio"] == "Ção" and back[2]["sg_uf"] is None and attrs[EV.EVENT_TARGET] == ""
     assert back[1]["fonte"] == EV.DEFAULT_SOURCE and back[1]["gap_meta_2025"] == -4.5
+
+
+def test_duplicate_ids_split_redeliveries_from_republished(spark):
+    from strata.plans.event_reports import event_duplicate_ids
+
+    # Made up for the test: one redelivery (same message), one republish (new message, same body),
+    # one id reused with a different body, and a single event.
+    rows = [("a", "m1", "p1"), ("a", "m1", "p1"), ("b", "m2", "p2"), ("b", "m3", "p2"),
+            ("c", "m4", "p3"), ("c", "m5", "p4"), ("c", "m5", "p4"), ("d", "m6", "p5")]
+    log = spark.createDataFrame(rows, "event_id string, message_id string, payload_json string")
+    got = {r["event_id"]: (r["n_rows"], r["n_messages"], r["n_payloads"]) for r in event_duplicate_ids(log).collect()}
+    assert got == {"a": (2, 1, 1), "b": (2, 2, 1), "c": (3, 2, 2)}
