@@ -172,9 +172,9 @@ def quality_verdicts(documents: DataFrame, rules: Rules = Rules(), text: str = "
 def keep_good_documents(documents: DataFrame, rules: Rules = Rules(), text: str = "text") -> DataFrame:
     """The documents that pass, with the columns they came with.
 
-    Measures are computed again for the verdict, so whole texts are never shuffled.
+    Rejected rows are told by a hash of the whole row, so NULL or repeated ids do no harm.
     """
-    limits = broadcast_below(saved(group_limits(measure(documents, text), rules)))
-    held = unused_name(documents, "held_row")
-    rows = documents.select(F.struct("*").alias(held), F.col(text), F.col("lang"), F.col("source"))
-    return judge(measure(rows, text), limits, rules).filter("kept").select(f"{held}.*")
+    row = unused_name(documents, "row_hash")
+    marked = documents.withColumn(row, F.xxhash64(*documents.columns))
+    rejected = quality_verdicts(marked, rules, text).filter(~F.col("kept")).select(row).distinct()
+    return marked.join(broadcast_below(saved(rejected)), row, "left_anti").drop(row)
