@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from strata.functions.expressions import col, round_to
 
-# Wide decimal used to sum doubles exactly, independent of summation order.
-EXACT_SUM_TYPE = "decimal(28,6)"
+# Wide decimal that holds all digits of a double below 10**15 or so; its sums don't depend on their order.
+EXACT_SUM_TYPE = "decimal(38,15)"
 
 
 def row_count() -> Column:

@@ -177,5 +177,5 @@ def box_stats(df: DataFrame, group: str, col: str, whisker: float = 1.5) -> Data
         group,
         F.row_number().over(w).cast("int").alias("position"),
         "n", "q1", "median", "q3", "whisker_low", "whisker_high",
-        F.when(F.col("n") > 0, F.coalesce(F.col("n_outliers"), F.lit(0))).otherwise(F.lit(0)).cast("long").alias("n_outliers"),
+        F.when(F.col("n") > 0, F.coalesce(F.col("n_outliers"), F.lit(0))).cast("long").alias("n_outliers"),
     )

@@ -79,12 +79,15 @@ def sample_n(
     """Exactly ``n`` rows drawn uniformly without replacement (all if fewer).
 
     Rows are ranked by a seeded hash (of ``keys`` when given, else of the whole
-    row) and the ``n`` smallest are kept: a top-k that each task pre-trims to n
+    row and its number among equal rows) and the ``n`` smallest are kept: a top-k that each task pre-trims to n
     rows, so nothing unbounded reaches one task.  The same seed and input give
     the same draw.  ``draw_col`` keeps the draw key, which orders the drawn rows.
     """
     cols = [F.col(k) for k in keys] if keys else [F.col(c) for c in df.columns]
+    alike = Window.partitionBy("_draw").orderBy("_draw")
     ranked = df.withColumn("_draw", F.xxhash64(F.lit(seed), *cols))
+    if not keys:
+        ranked = ranked.withColumn("_draw", F.xxhash64("_draw", F.row_number().over(alike)))
     drawn = ranked.orderBy("_draw", *(keys or df.columns)).limit(n)
     return drawn.withColumnRenamed("_draw", draw_col) if draw_col else drawn.drop("_draw")
 

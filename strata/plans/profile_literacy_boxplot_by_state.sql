@@ -59,5 +59,5 @@ w AS (
   GROUP BY f.sg_uf
 )
 SELECT q.sg_uf, CAST(row_number() OVER (ORDER BY q.median ASC NULLS LAST, q.sg_uf ASC NULLS LAST) AS INTEGER) AS position,
-  q.n, q.q1, q.median, q.q3, w.whisker_low, w.whisker_high, CAST(coalesce(w.n_outliers, 0) AS BIGINT) AS n_outliers
+  q.n, q.q1, q.median, q.q3, w.whisker_low, w.whisker_high, CASE WHEN q.n > 0 THEN CAST(coalesce(w.n_outliers, 0) AS BIGINT) END AS n_outliers
 FROM q LEFT JOIN w ON q.sg_uf IS NOT DISTINCT FROM w.sg_uf

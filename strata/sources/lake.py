@@ -1,11 +1,14 @@
 """Layered table store: Bronze / Silver / Gold tables kept as Parquet folders.
 
-``Lake.replace`` writes a new version into a staging folder and only then swaps
-it in, so a failed write leaves the previous table readable.  A replaced
-version is moved aside and kept, unless this same ``Lake`` wrote it earlier in
-the run (as a streaming upsert does every micro-batch), in which case it is
-removed.  The row count is taken with an ``Observation`` during the write
-itself, so reporting it costs no second pass.
+Every ``Lake.replace`` writes a new numbered version of the table into a folder
+of its own.  Spark adds the file ``_SUCCESS`` there as the last act of a write,
+and readers take the highest version that has it.  So one atomic step switches
+versions, and a run that stops at any point leaves the old or the new table whole.
+
+``keep`` sets how many replaced versions stay readable.  Only versions that the
+same ``Lake`` wrote are ever removed; those of earlier runs are left alone.
+The row count is taken with an ``Observation`` during the write itself, so
+reporting it costs no second pass.
 
 Where the lake lives: an explicit root, else a folder inside the shared folder
 the cluster names in ``spark.checkpoint.dir``.  A local session with no such
@@ -57,24 +60,20 @@ def _delete(spark: SparkSession, path: str) -> None:
     fs.delete(p, True)
 
 
-def _rename(spark: SparkSession, src: str, dst: str) -> None:
-    fs, s = _hadoop_fs(spark, src)
-    _, d = _hadoop_fs(spark, dst)
-    fs.mkdirs(d.getParent())
-    if not fs.rename(s, d):
-        raise IOError(f"could not move {src} to {dst}")
+def _children(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder; none if it doesn't exist."""
+    fs, p = _hadoop_fs(spark, path)
+    return [f.getPath().getName() for f in fs.listStatus(p)] if fs.exists(p) else []
 
 
 class Lake:
     """Tables addressed by (layer, name) under one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, keep: int = 1):
         self.spark = spark
         self.root = root.rstrip("/")
-        # Table versions this Lake wrote in this run; only these may be removed
-        # when replaced again (a streaming upsert replaces its table every
-        # micro-batch), versions found on disk are moved aside and kept.
-        self._written: set[str] = set()
+        self.keep = keep
+        self._written: dict[tuple[str, str], list[str]] = {}
 
     @classmethod
     def for_run(cls, spark: SparkSession, root: str | None = None) -> "Lake":
@@ -84,11 +83,22 @@ class Lake:
         stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
         return cls(spark, f"{base}/lake-{stamp}-{uuid.uuid4().hex[:8]}")
 
-    def path(self, layer: str, name: str) -> str:
+    def folder(self, layer: str, name: str) -> str:
+        """The folder that holds all versions of a table."""
         return f"{self.root}/{layer}/{name}"
 
+    def _versions(self, layer: str, name: str) -> list[str]:
+        """Complete versions of a table, oldest first."""
+        folder = self.folder(layer, name)
+        named = sorted(v for v in _children(self.spark, folder) if v.startswith("v-"))
+        return [v for v in named if path_exists(self.spark, f"{folder}/{v}/_SUCCESS")]
+
+    def path(self, layer: str, name: str) -> str:
+        """The current version of a table; where its first one will be, if it has none."""
+        return f"{self.folder(layer, name)}/{(self._versions(layer, name) or ['v-0000000000'])[-1]}"
+
     def exists(self, layer: str, name: str) -> bool:
-        return path_exists(self.spark, self.path(layer, name))
+        return bool(self._versions(layer, name))
 
     def read(self, layer: str, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(layer, name))
@@ -96,20 +106,16 @@ class Lake:
     def replace(self, df: DataFrame, layer: str, name: str, partition_by: list[str] | None = None) -> int:
         """Replace a table with ``df``; returns the number of rows written."""
         obs = Observation(f"rows_{layer}_{name}_{uuid.uuid4().hex[:6]}")
-        staging = f"{self.root}/{layer}/_staging/{name}-{uuid.uuid4().hex}"
+        latest = (self._versions(layer, name) or ["v-0000000000"])[-1]
+        version = f"v-{int(latest.split('-')[1]) + 1:010d}-{uuid.uuid4().hex[:8]}"
         writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(staging)
-        final = self.path(layer, name)
-        aside = None
-        if path_exists(self.spark, final):
-            aside = f"{self.root}/{layer}/_replaced/{name}-{uuid.uuid4().hex}"
-            _rename(self.spark, final, aside)
-        _rename(self.spark, staging, final)
-        if aside is not None and final in self._written:
-            _delete(self.spark, aside)
-        self._written.add(final)
+        writer.parquet(f"{self.folder(layer, name)}/{version}")
+        mine = self._written.setdefault((layer, name), [])
+        mine.append(version)
+        while len(mine) > self.keep + 1:
+            _delete(self.spark, f"{self.folder(layer, name)}/{mine.pop(0)}")
         return int(obs.get["rows"])
 
     def append(self, df: DataFrame, layer: str, name: str, schema: StructType) -> int:

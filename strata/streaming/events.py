@@ -14,6 +14,8 @@ struct<event_type, sg_uf, fonte>.
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -112,7 +114,12 @@ def decode(messages: DataFrame, now: Column | None = None) -> DataFrame:
     conditional branches would re-evaluate them), while the whole decoding is
     analysed in a single step, which matters for small micro-batches.
     """
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     body = F.col("data").cast("string")
+    # The parser ignores what follows a value.  Within a list that a random text ends, nothing can follow.
+    end = uuid4().hex
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col("_body"), F.lit(f',"{end}"]')))
+    alone = F.try_variant_get(F.col("_listed"), "$[1]", "string") == end
     bad = F.lit(False)
     for k in TYPED_KEYS:
         bad = bad | (F.col(f"_t_{k}").isNotNull() & F.col(f"_c_{k}").isNull())
@@ -131,7 +138,8 @@ def decode(messages: DataFrame, now: Column | None = None) -> DataFrame:
     return messages.select(
         *messages.columns,
         F.when(F.is_valid_utf8(body), body).alias("_body"),
-        F.try_parse_json(F.col("_body")).alias("_v"),
+        listed.alias("_listed"),
+        F.when(alone, F.variant_get(F.col("_listed"), "$[0]", "variant")).alias("_v"),
         *[_text(F.col("_v"), k).alias(f"_t_{k}") for k in TYPED_KEYS],
         _text(F.col("_v"), "event_id").alias("_event_id"),
         F.variant_get(F.col("_v"), "$.fonte", "variant").alias("_fonte"),

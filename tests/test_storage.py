@@ -66,10 +66,52 @@ def test_replace_removes_only_versions_written_in_this_run(spark, scratch):
     first = Lake(spark, scratch)
     first.replace(spark.range(1), "gold", "t")
     second = Lake(spark, scratch)
-    second.replace(spark.range(2), "gold", "t")
-    aside = os.path.join(scratch, "gold", "_replaced")
-    assert len(os.listdir(aside)) == 1
-    for n in range(3, 6):
+    for n in range(2, 6):
         second.replace(spark.range(n), "gold", "t")
-    assert len(os.listdir(aside)) == 1
-    assert second.read("gold", "t").count() == 5
+    assert len(os.listdir(os.path.join(scratch, "gold", "t"))) == 3  # one of the first, two of the second
+    assert second.read("gold", "t").count() == first.read("gold", "t").count() == 5
+
+
+def test_unfinished_version_is_not_read(spark, scratch):
+    lake = Lake(spark, scratch)
+    lake.replace(spark.range(3), "gold", "t")
+    # What a run leaves that stops before its write is complete.
+    spark.range(9).write.parquet(os.path.join(scratch, "gold", "t", "v-0000000002-stopped"))
+    os.remove(os.path.join(scratch, "gold", "t", "v-0000000002-stopped", "_SUCCESS"))
+    restarted = Lake(spark, scratch)
+    assert restarted.read("gold", "t").count() == 3
+    restarted.replace(spark.range(4), "gold", "t")
+    assert restarted.read("gold", "t").count() == 4
+
+
+def _load(spark, scratch, text, **options):
+    path = os.path.join(scratch, "in.csv")
+    with open(path, "w") as out:
+        out.write(text)
+    lake = Lake(spark, os.path.join(scratch, "lake"))
+    status = ingest(spark, lake, [Source("t", path, **options)]).first()
+    return lake, status
+
+
+def test_quoted_line_break_stays_in_its_field(spark, scratch):
+    lake, status = _load(spark, scratch, 'a,b\n"one\ntwo",3\nfour,5\n', positional=True)
+    assert (status["status"], status["rows"]) == ("ok", 2)
+    assert {r[0] for r in lake.read("bronze", "t").collect()} == {"one\ntwo", "four"}
+
+
+def test_swapped_columns_and_bad_numbers_fail_the_source(spark, scratch):
+    lake, status = _load(spark, scratch, "a,b\n1,2\n", schema="a long, b long")
+    assert status["status"] == "ok"
+    for text in ("b,a\n1,2\n", "a,b\n1,x\n"):
+        lake, status = _load(spark, scratch, text, schema="a long, b long")
+        assert status["status"] == "failed"
+        assert lake.read("bronze", "t").collect() == [(1, 2)]
+
+
+def test_error_text_is_kept_whole(spark, scratch):
+    class Broken(Source):
+        def read(self, spark):
+            raise ValueError("first line\n" + "x" * 5000)
+
+    status = ingest(spark, Lake(spark, scratch), [Broken("t", "none")]).first()
+    assert status["error"] == "first line\n" + "x" * 5000
