@@ -135,6 +135,11 @@ def classify(found: list[Block]) -> None:
             block.good = True
         elif len(block.text) >= 3 * SHORT and not block.article:
             block.good = False
+    if not any(b.good or b.article for b in found):
+        # No prose that the stop words know: long blocks are the best guess.
+        for block in found:
+            if not block.clutter and len(block.text) >= 3 * SHORT and block.linked <= LINKED * len(block.text):
+                block.good = True
     # In an article, clutter between its blocks doesn't count as a neighbour.
     decided: dict[int, list[int]] = {}
     for i, block in enumerate(found):

@@ -206,7 +206,7 @@ def _shared_shingles(documents: DataFrame, tasks: int, percent: int, text: str)
         documents.select(F.col(text).alias("text")).mapInPandas(send, PACKED)
         .groupBy("to").applyInPandas(count, PACKED)
         .groupBy("to").applyInPandas(gather, "set_key long, size long, shared binary")
-    )
+    )
 
 
 def _candidate_groups(sets: DataFrame, percent: int) -> DataFrame:
