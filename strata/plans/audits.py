@@ -7,7 +7,7 @@ each table's list into one fused aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.operators.quality import (
@@ -116,3 +116,26 @@ def audit_event_log(event_log: DataFrame) -> DataFrame:
     """Required id, duplicate ids, percentage ranges and gap recomputation on
     the Bronze event log."""
     return audit(event_log_checks(event_log))
+
+
+def audit_trend(results: DataFrame) -> DataFrame:
+    """How each check's status and value moved from run to run.
+
+    ``results`` holds stored check results of many runs: ``result_id``, ``run_ts``,
+    ``layer``, ``table``, ``name``, ``status`` and ``value``.  Of a check that a run
+    holds repeatedly, the result stored last counts.
+    """
+    check = ["layer", "table", "name"]
+    last = F.max_by(F.struct("status", "value"), "result_id").alias("last")
+    runs = results.select("run_ts").distinct().select("run_ts", F.row_number().over(Window.orderBy("run_ts")).cast("long").alias("run_no"))
+    before = Window.partitionBy(*check).orderBy("run_ts")
+    rank = F.create_map(F.lit("PASS"), F.lit(2), F.lit("WARN"), F.lit(1), F.lit("FAIL"), F.lit(0))
+    step = F.try_element_at(rank, F.col("status")) - F.try_element_at(rank, F.col("previous_status"))
+    return (
+        results.groupBy(*check, "run_ts").agg(last).select(*check, "run_ts", "last.status", "last.value")
+        .withColumn("previous_status", F.lag("status").over(before))
+        .withColumn("value_change", F.col("value") - F.lag("value").over(before))
+        .withColumn("change", F.when(step > 0, "better").when(step < 0, "worse").when(step == 0, "same"))
+        .join(runs, "run_ts")
+        .select(*check, "run_no", "run_ts", "status", "value", "previous_status", "value_change", "change")
+    )

@@ -10,8 +10,9 @@ runs never touch each other's tables.
 from __future__ import annotations
 
 import logging
+from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.operators.quality import RESULT_COLUMNS, stamp, summarize
@@ -61,12 +62,12 @@ def build_silver_schools(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def school_context_by_municipality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Early-years school context per municipality."""
-    return G.school_context_municipality(Workspace(spark, source_dir).silver("censo_escola"))
+    return G.school_context_municipality(Workspace(spark, source_dir, stored=False).silver("censo_escola"))
 
 
 def school_context_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     """Early-years school context per state."""
-    return G.school_context_state(Workspace(spark, source_dir).silver("censo_escola"))
+    return G.school_context_state(Workspace(spark, source_dir, stored=False).silver("censo_escola"))
 
 
 def build_gold_municipality_indicator(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -86,12 +87,12 @@ def build_gold_state_indicator(spark: SparkSession, source_dir: str) -> DataFram
 
 def resolve_state_targets(spark: SparkSession, source_dir: str) -> DataFrame:
     """Public-network state targets with holes filled from each state's first line."""
-    return G.state_targets_resolved(Workspace(spark, source_dir).silver("metas_ufs"))
+    return G.state_targets_resolved(Workspace(spark, source_dir, stored=False).silver("metas_ufs"))
 
 
 def attainment_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     """Municipal target attainment per state, from the municipal Gold table."""
-    return G.state_attainment(Workspace(spark, source_dir).gold("indicador_municipio"))
+    return G.state_attainment(Workspace(spark, source_dir, stored=False).gold("indicador_municipio"))
 
 
 # ---------------------------------------------------------------- audits
@@ -139,6 +140,24 @@ def run_audit_gate(spark: SparkSession, source_dir: str) -> DataFrame:
     return summarize(silver.unionByName(gold))
 
 
+def trace_audit_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Audit the lake, add the results to those of all earlier runs, and compare each run with the one before."""
+    started = datetime.now(timezone.utc)
+    ws = Workspace(spark, source_dir)
+    earlier = ws.raw("audit_results")
+    results = _silver_results(ws).unionByName(_gold_results(ws))
+    last_id = F.coalesce(F.lit(earlier.agg(F.max("result_id")).first()[0]), F.lit(0))
+    number = F.row_number().over(Window.orderBy("layer", "table", "name"))
+    new = results.select(
+        (last_id + number).cast("long").alias("result_id"),
+        F.lit(started).cast("timestamp").alias("run_ts"),
+        *(F.col(c) for c in earlier.columns if c not in ("result_id", "run_ts")),
+    )
+    ws.lake.append(earlier, "audit", "historico", earlier.schema)
+    ws.lake.append(new, "audit", "historico", earlier.schema)
+    return A.audit_trend(ws.lake.read("audit", "historico"))
+
+
 # ---------------------------------------------------------------- diagnostics
 
 
@@ -149,35 +168,35 @@ def list_school_duplicate_keys(spark: SparkSession, source_dir: str) -> DataFram
 
 def list_assessment_duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """(municipality, network) pairs with several Silver assessment rows."""
-    return D.assessment_duplicate_keys(Workspace(spark, source_dir).silver("aeeb_municipio"))
+    return D.assessment_duplicate_keys(Workspace(spark, source_dir, stored=False).silver("aeeb_municipio"))
 
 
 def count_schools_without_assessment(spark: SparkSession, source_dir: str) -> DataFrame:
     """Early-years schools whose municipality has no municipal-network result."""
-    ws = Workspace(spark, source_dir)
+    ws = Workspace(spark, source_dir, stored=False)
     return D.schools_without_assessment(ws.silver("censo_escola"), ws.silver("aeeb_municipio"))
 
 
 def list_targets_without_assessment(spark: SparkSession, source_dir: str) -> DataFrame:
     """Municipal target rows that never reach the Gold indicator."""
-    ws = Workspace(spark, source_dir)
+    ws = Workspace(spark, source_dir, stored=False)
     return D.targets_without_assessment(ws.silver("metas_municipios"), ws.silver("aeeb_municipio"))
 
 
 def list_percent_range_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every Silver percentage outside 0-100."""
-    ws = Workspace(spark, source_dir)
+    ws = Workspace(spark, source_dir, stored=False)
     return D.percent_range_violations(ws.silver("aeeb_municipio"), ws.silver("metas_municipios"))
 
 
 def list_coverage_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Municipal Gold rows without a 2025 target-sheet result or school context."""
-    return D.coverage_gaps_municipality(Workspace(spark, source_dir).gold("indicador_municipio"))
+    return D.coverage_gaps_municipality(Workspace(spark, source_dir, stored=False).gold("indicador_municipio"))
 
 
 def rank_gaps_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per state, the ten municipalities furthest below their 2025 target."""
-    return D.gap_ranking_by_state(Workspace(spark, source_dir).gold("indicador_municipio"))
+    return D.gap_ranking_by_state(Workspace(spark, source_dir, stored=False).gold("indicador_municipio"))
 
 
 def list_dropped_sheet_lines(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -198,37 +217,37 @@ def report_sheet_parse_rejects(spark: SparkSession, source_dir: str) -> DataFram
 
 def reshape_target_trajectories(spark: SparkSession, source_dir: str) -> DataFrame:
     """Municipal target lines as one row per year and kind."""
-    return R.target_trajectory_long(Workspace(spark, source_dir).silver("metas_municipios"))
+    return R.target_trajectory_long(Workspace(spark, source_dir, stored=False).silver("metas_municipios"))
 
 
 def project_target_risk(spark: SparkSession, source_dir: str) -> DataFrame:
     """2023-2025 trend projected to 2030 against the 2030 target."""
-    return R.target_risk_projection(Workspace(spark, source_dir).silver("metas_municipios"))
+    return R.target_risk_projection(Workspace(spark, source_dir, stored=False).silver("metas_municipios"))
 
 
 def project_state_target_risk(spark: SparkSession, source_dir: str) -> DataFrame:
     """2023-2025 trend of each state's public-network result projected to 2030."""
-    return R.state_target_risk_projection(G.state_targets_resolved(Workspace(spark, source_dir).silver("metas_ufs")))
+    return R.state_target_risk_projection(G.state_targets_resolved(Workspace(spark, source_dir, stored=False).silver("metas_ufs")))
 
 
 def pivot_state_networks(spark: SparkSession, source_dir: str) -> DataFrame:
     """State, municipal and public network results side by side per state."""
-    return R.state_network_results_pivot(Workspace(spark, source_dir).silver("aeeb_estado"))
+    return R.state_network_results_pivot(Workspace(spark, source_dir, stored=False).silver("aeeb_estado"))
 
 
 def pivot_municipal_networks(spark: SparkSession, source_dir: str) -> DataFrame:
     """State, municipal and public network results side by side per municipality."""
-    return R.municipal_network_results_pivot(Workspace(spark, source_dir).silver("aeeb_municipio"))
+    return R.municipal_network_results_pivot(Workspace(spark, source_dir, stored=False).silver("aeeb_municipio"))
 
 
 def summarize_school_facilities(spark: SparkSession, source_dir: str) -> DataFrame:
     """Facility shares per state and urban/rural location."""
-    return R.school_facilities_by_state_location(Workspace(spark, source_dir).silver("censo_escola"))
+    return R.school_facilities_by_state_location(Workspace(spark, source_dir, stored=False).silver("censo_escola"))
 
 
 def summarize_school_resources(spark: SparkSession, source_dir: str) -> DataFrame:
     """Early-years enrolment, teachers and classes per state and school network."""
-    return R.school_resources_by_state_network(Workspace(spark, source_dir).silver("censo_escola"))
+    return R.school_resources_by_state_network(Workspace(spark, source_dir, stored=False).silver("censo_escola"))
 
 
 def estimate_schools_by_municipality(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -238,7 +257,7 @@ def estimate_schools_by_municipality(spark: SparkSession, source_dir: str) -> Da
 
 def estimate_literacy_quartiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sketched quartiles of the municipal result per state."""
-    return R.approx_literacy_quantiles_by_state(Workspace(spark, source_dir).gold("indicador_municipio"))
+    return R.approx_literacy_quantiles_by_state(Workspace(spark, source_dir, stored=False).gold("indicador_municipio"))
 
 
 # ---------------------------------------------------------------- profiles
@@ -275,27 +294,27 @@ def _literacy_2025(ws: Workspace) -> DataFrame:
 
 def profile_literacy_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean, exact median and sample standard deviation of the 2025 literacy percentage."""
-    return P.summary(_literacy_2025(Workspace(spark, source_dir)), "pc_alfabetizado_2025")
+    return P.summary(_literacy_2025(Workspace(spark, source_dir, stored=False)), "pc_alfabetizado_2025")
 
 
 def profile_literacy_histogram(spark: SparkSession, source_dir: str, bins: int = 30) -> DataFrame:
     """Equal-width histogram of the 2025 literacy percentage."""
-    return P.histogram(_literacy_2025(Workspace(spark, source_dir)), "pc_alfabetizado_2025", bins)
+    return P.histogram(_literacy_2025(Workspace(spark, source_dir, stored=False)), "pc_alfabetizado_2025", bins)
 
 
 def profile_literacy_density(spark: SparkSession, source_dir: str, points: int = 200) -> DataFrame:
     """Gaussian kernel density of the 2025 literacy percentage."""
-    return P.density(_literacy_2025(Workspace(spark, source_dir)), "pc_alfabetizado_2025", points)
+    return P.density(_literacy_2025(Workspace(spark, source_dir, stored=False)), "pc_alfabetizado_2025", points)
 
 
 def profile_literacy_boxplot(spark: SparkSession, source_dir: str) -> DataFrame:
     """Box-plot statistics of the 2025 literacy percentage per state, by median."""
-    return P.box_stats(_literacy_2025(Workspace(spark, source_dir)), "sg_uf", "pc_alfabetizado_2025")
+    return P.box_stats(_literacy_2025(Workspace(spark, source_dir, stored=False)), "sg_uf", "pc_alfabetizado_2025")
 
 
 def order_states_by_median(spark: SparkSession, source_dir: str) -> DataFrame:
     """States ordered by the median 2025 literacy percentage of their municipalities."""
-    return P.order_by_median(_literacy_2025(Workspace(spark, source_dir)), "sg_uf", "pc_alfabetizado_2025").select(
+    return P.order_by_median(_literacy_2025(Workspace(spark, source_dir, stored=False)), "sg_uf", "pc_alfabetizado_2025").select(
         "sg_uf", "median", "position"
     )
 
@@ -336,7 +355,7 @@ def run_audit_event_log(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def compare_stream_with_gold(spark: SparkSession, source_dir: str) -> DataFrame:
     """Latest streamed indicator result per municipality against the Gold result."""
-    ws = Workspace(spark, source_dir)
+    ws = Workspace(spark, source_dir, stored=False)
     return E.event_gold_drift(E.latest_per_key(_deliveries(ws)), ws.gold("indicador_municipio"))
 
 

@@ -27,12 +27,17 @@ RAW_TABLES = (
 
 
 class Workspace:
-    def __init__(self, spark: SparkSession, source_dir: str | None = None, lake: Lake | None = None, bronze: dict | None = None):
+    """The tables of one run.  With ``stored``, Silver and Gold tables are written
+    when first used; without it they are only planned, so that a report reads no
+    more of the raw tables than it needs."""
+
+    def __init__(self, spark: SparkSession, source_dir: str | None = None, lake: Lake | None = None, bronze: dict | None = None, stored: bool = True):
         self.spark = configure(spark)
         self.source_dir = source_dir.rstrip("/") if source_dir else None
         self.lake = lake or Lake.for_run(spark)
         self._bronze = dict(bronze or {})
         self.rows: dict[tuple[str, str], int] = {}
+        self.stored = stored
 
     def raw(self, name: str) -> DataFrame:
         """A raw input table: an explicitly supplied Bronze DataFrame, else
@@ -44,6 +49,8 @@ class Workspace:
         return self.spark.read.parquet(f"{self.source_dir}/{name}.parquet")
 
     def _write(self, layer: str, name: str, df: DataFrame) -> DataFrame:
+        if not self.stored:
+            return df
         n = self.lake.replace(df, layer, name)
         self.rows[(layer, name)] = n
         log.info("wrote %s.%s: %d rows", layer, name, n)

@@ -168,3 +168,20 @@ def test_duplicate_ids_split_redeliveries_from_republished(spark):
     log = spark.createDataFrame(rows, "event_id string, message_id string, payload_json string")
     got = {r["event_id"]: (r["n_rows"], r["n_messages"], r["n_payloads"]) for r in event_duplicate_ids(log).collect()}
     assert got == {"a": (2, 1, 1), "b": (2, 2, 1), "c": (3, 2, 2)}
+
+
+def test_only_one_whole_json_object_is_accepted(spark):
+    # Bodies made up for the test.
+    bodies = {
+        '{"event_id":"a"}': None,
+        ' {"event_id":"a","sg_uf":"X","sg_uf":"Y"} ': None,
+        '{"event_id":"a"} xyz': "invalid_json",
+        '{"event_id":"a"}{"event_id":"b"}': "invalid_json",
+        '{"event_id":"a"},{"event_id":"b"}': "invalid_json",
+        '{"event_id":"a"}],[1': "invalid_json",
+    }
+    rows = [(str(i), None, body.encode()) for i, body in enumerate(bodies)]
+    messages = spark.createDataFrame(rows, "message_id string, publish_time timestamp, data binary")
+    found = {r["message_id"]: r for r in EV.decode(messages).collect()}
+    assert [found[str(i)]["reason"] for i in range(len(bodies))] == list(bodies.values())
+    assert found["1"]["sg_uf"] == "Y"

@@ -60,3 +60,23 @@ def test_summary_warn_does_not_fail(spark):
         raise AssertionError("expected failure")
     except Q.AuditFailed:
         pass
+
+
+def test_audit_trend_compares_each_run_with_the_one_before(spark):
+    from datetime import datetime
+
+    from strata.plans.audits import audit_trend
+
+    day = [datetime(2025, 1, d) for d in range(1, 5)]
+    rows = [
+        (1, day[0], "gold", "t", "c", "FAIL", 5.0),
+        (2, day[0], "gold", "t", "c", "WARN", 4.0),  # stored again: this one counts
+        (3, day[1], "gold", "t", "other", "PASS", 1.0),
+        (4, day[2], "gold", "t", "c", "PASS", None),
+        (5, day[3], "gold", "t", "c", "FAIL", 9.0),
+    ]
+    history = spark.createDataFrame(rows, "result_id long, run_ts timestamp, layer string, table string, name string, status string, value double")
+    found = audit_trend(history).filter("name = 'c'").orderBy("run_no").collect()
+    assert [(r["run_no"], r["status"], r["previous_status"], r["value_change"], r["change"]) for r in found] == [
+        (1, "WARN", None, None, None), (3, "PASS", "WARN", None, "better"), (4, "FAIL", "PASS", None, "worse"),
+    ]
