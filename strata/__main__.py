@@ -1,7 +1,7 @@
 """Command line: run a job, a full refresh, or the audit gate.
 
     python -m strata job build_gold_municipality_indicator /data/raw --out /data/out/gold
-    python -m strata refresh manifest.json /data/lake
+    python -m strata refresh manifest.json /data/lake    # exit status 1 when any check fails
     python -m strata gate /data/raw            # exit status 1 when any check fails
 
 A manifest is a JSON list of sources: {"name", "path", "encoding", "delimiter",
@@ -35,6 +35,7 @@ def _job(args) -> int:
 
 
 def _refresh(args) -> int:
+    from strata.operators.quality import summarize
     from strata.plans.refresh import refresh
     from strata.sources.files import Source
     from strata.sources.lake import Lake
@@ -42,17 +43,24 @@ def _refresh(args) -> int:
     with open(args.manifest) as fh:
         sources = [Source(**entry) for entry in json.load(fh)]
     spark = build_session(master=args.master)
-    refresh(spark, Lake(spark, args.lake), sources).show(truncate=False)
-    return 0
+    lake = Lake(spark, args.lake)
+    refresh(spark, lake, sources).show(truncate=False)
+    results = lake.read("audit", "resultados_silver").unionByName(lake.read("audit", "resultados_gold"))
+    return _verdict(summarize(results))
 
 
 def _gate(args) -> int:
-    from strata.operators.quality import AuditFailed, enforce
     from strata.plans import jobs
 
-    spark = build_session(master=args.master)
+    return _verdict(jobs.run_audit_gate(build_session(master=args.master), args.source_dir))
+
+
+def _verdict(summary) -> int:
+    """Print the audit's verdict; 1 if a check failed."""
+    from strata.operators.quality import AuditFailed, enforce
+
     try:
-        print(enforce(jobs.run_audit_gate(spark, args.source_dir)))
+        print(enforce(summary))
     except AuditFailed as exc:
         print(f"audit failed: {exc}", file=sys.stderr)
         return 1
