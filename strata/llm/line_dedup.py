@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.shared import SPACES, broadcast_below, saved, unused_name
+from strata.llm.shared import SPACES, broadcast_below, row_hash, saved, unused_name
 
 #: Standard error of a sketch with 2**LG_K registers is below 1.04 / sqrt(2**LG_K).
 LG_K = 10
@@ -86,9 +86,10 @@ def remove_boilerplate(documents: DataFrame, min_sites: int = 8, text: str = "te
     found = saved(boilerplate_lines(documents, min_sites, text=text, site=site))
     held, line, drop = (unused_name(documents, n) for n in ("held_id", "held_line", "held_drop"))
     hits = broadcast_below(found.select(F.col("line").alias(line)))
-    # Rows are told apart by their texts: equal texts lose the same lines.
+    # Rows are told apart by all their columns, so that many copies of one text don't meet in one task.
+    # Should two rows have one hash, both still lose boilerplate lines only.
     hashes = F.array_distinct(F.transform(F.split(F.col(text), "\n"), lambda x: line_hash(x)))
-    keyed = F.xxhash64(F.col(text), F.char_length(text))
+    keyed = row_hash(documents)
     drops = (
         documents.select(keyed.alias(held), F.explode(hashes).alias(line))
         .join(hits, line)

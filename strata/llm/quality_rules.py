@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.shared import SPACE_RUN, SPACES, bind, broadcast_below, saved, unused_name, words
+from strata.llm.shared import SPACE_RUN, SPACES, bind, broadcast_below, row_hash, saved, unused_name, words
 
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8
@@ -175,6 +175,6 @@ def keep_good_documents(documents: DataFrame, rules: Rules = Rules(), text: str
     Rejected rows are told by a hash of the whole row, so NULL or repeated ids do no harm.
     """
     row = unused_name(documents, "row_hash")
-    marked = documents.withColumn(row, F.xxhash64(*documents.columns))
+    marked = documents.withColumn(row, row_hash(documents))
     rejected = quality_verdicts(marked, rules, text).filter(~F.col("kept")).select(row).distinct()
     return marked.join(broadcast_below(saved(rejected)), row, "left_anti").drop(row)

@@ -55,6 +55,11 @@ def broadcast_below(df: DataFrame, rows: int = 200_000) -> DataFrame:
     return F.broadcast(df) if df.count() <= rows else df
 
 
+def row_hash(df: DataFrame) -> Column:
+    """A hash of the whole row, but for columns that hold maps, which have no hash."""
+    return F.xxhash64(*(f.name for f in df.schema.fields if "map<" not in f.dataType.simpleString()))
+
+
 def unused_name(df: DataFrame, name: str) -> str:
     """``name``, with underscores added until no column of ``df`` has it in any case."""
     taken = {c.lower() for c in df.columns}
