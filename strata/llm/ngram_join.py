@@ -370,7 +370,11 @@ def link_near_duplicates(documents: DataFrame, percent: int = PERCENT, text: str
     rooted = counted.join(roots, F.col("set_key") == F.col("node"), "left").select(
         "doc_id", "n_shingles", F.coalesce("root", "set_key").alias("root")
     )
-    firsts = rooted.filter("root is not null").groupBy(F.col("root").alias("of")).agg(F.min("doc_id").alias("first"))
+    # A document alone in its group needs no look-up; most are.
+    groups = rooted.filter("root is not null").groupBy(F.col("root").alias("of")).agg(
+        F.min("doc_id").alias("first"), F.count("*").alias("members")
+    )
+    firsts = broadcast_below(saved(groups.filter("members > 1").drop("members")))
     return rooted.join(firsts, F.col("root") == F.col("of"), "left").select(
         "doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("component_id")
     )
