@@ -8,7 +8,7 @@ stream with the batch Gold table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.expressions import delta
@@ -81,6 +81,36 @@ def latest_per_key(deliveries: DataFrame) -> DataFrame:
     return first_per_key(keyed, ["co_municipio", "event_type"], order)
 
 
+def update_history(deliveries: DataFrame) -> DataFrame:
+    """The periods in which each municipality's streamed result and target held.
+
+    Of several updates with one event time the last published counts.  Neighbouring
+    updates with equal values make one period; the next one ends it.  Copies
+    collapse before the shuffle, so redeliveries cost nothing further on."""
+    keys = ["co_municipio", "event_type"]
+    counting = (
+        deliveries.dropna(subset=[*keys, "event_ts"])
+        .groupBy(*keys, "event_ts")
+        .agg(F.max(F.struct("publish_time", "message_id", "pc_alfabetizado", "meta_2025")).alias("last"))
+        .select(*keys, "event_ts", F.struct("last.pc_alfabetizado", "last.meta_2025").alias("held"))
+    )
+    by_time = Window.partitionBy(*keys).orderBy("event_ts")
+    return (
+        counting.withColumn("place", F.row_number().over(by_time))
+        .withColumn("updates", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
+        .withColumn("opens", ~F.col("held").eqNullSafe(F.lag("held").over(by_time)))
+        .where("opens")
+        .select(
+            *keys,
+            F.col("event_ts").alias("valid_from"),
+            F.lead("event_ts").over(by_time).alias("valid_to"),
+            "held.pc_alfabetizado",
+            "held.meta_2025",
+            (F.coalesce(F.lead("place").over(by_time), F.col("updates") + 1) - F.col("place")).cast("bigint").alias("n_updates"),
+        )
+    )
+
+
 def event_gold_drift(latest: DataFrame, municipal_gold: DataFrame) -> DataFrame:
     """Latest streamed indicator result beside the Gold assessment result."""
     ev = latest.where(F.col("event_type") == F.lit(EVENT_INDICATOR)).select(

@@ -359,6 +359,11 @@ def compare_stream_with_gold(spark: SparkSession, source_dir: str) -> DataFrame:
     return E.event_gold_drift(E.latest_per_key(_deliveries(ws)), ws.gold("indicador_municipio"))
 
 
+def trace_update_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each municipality's streamed results and targets with the period each held."""
+    return E.update_history(_deliveries(Workspace(spark, source_dir, stored=False)))
+
+
 # ---------------------------------------------------------------- publishing
 
 

@@ -44,25 +44,26 @@ def shared_dir(spark: SparkSession) -> str:
     return d
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
+    """The file system that holds a path, local or not, and the path as it takes it."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _hadoop_fs(spark, path)
+    fs, p = hadoop_path(spark, path)
     return bool(fs.exists(p))
 
 
 def _delete(spark: SparkSession, path: str) -> None:
-    fs, p = _hadoop_fs(spark, path)
+    fs, p = hadoop_path(spark, path)
     fs.delete(p, True)
 
 
 def _children(spark: SparkSession, path: str) -> list[str]:
     """Names in a folder; none if it doesn't exist."""
-    fs, p = _hadoop_fs(spark, path)
+    fs, p = hadoop_path(spark, path)
     return [f.getPath().getName() for f in fs.listStatus(p)] if fs.exists(p) else []
 
 
