@@ -4,10 +4,14 @@ MinHash sees a text as a set, so moving paragraphs about changes nothing.  Order
 MinHash also keeps the order in which the chosen parts stand, which makes equal
 signatures rare between texts that many edits separate.
 
-A text's k-mers are its runs of ``K`` words.  Repeats of a k-mer are numbered, so
-the third occurrence differs from the first.  A hash of k-mer and number assigns
-each to one of ``SLOTS`` slots and ranks it there; each slot keeps the ``KEPT``
-lowest, puts them back into text order and hashes them as a tuple.
+A text's k-mers are its runs of ``K`` words; those that begin with its last words
+are shorter.  Repeats of a k-mer are numbered, so the third occurrence differs from
+the first.  A hash of k-mer and number assigns each to one of ``SLOTS`` slots and
+ranks it there; each slot keeps the ``KEPT`` lowest, puts them back into text order
+and hashes them as a tuple.
+
+Each k-mer is one number, so that sorting stays cheap: its slot in the highest bits,
+the rest of its hash, and its place in the text in the lowest.
 """
 
 from __future__ import annotations
@@ -20,84 +24,81 @@ from strata.llm.shared import bind, words
 K = 2
 KEPT = 2
 SLOT_BITS = 6
+SLOTS = 1 << SLOT_BITS
 #: Bits for a k-mer's place in the text; places beyond 2**24 words start over.
 PLACE_BITS = 24
 PLACES = (1 << PLACE_BITS) - 1
+HASH_BITS = 64 - SLOT_BITS - PLACE_BITS
+HASHES = (1 << HASH_BITS) - 1
 
 
-def _numbered(kmers: Column) -> Column:
-    """A hash per k-mer and occurrence, packed above its place.
+def _placed(hashed: Column, place: Column) -> Column:
+    return hashed.bitwiseAND(~PLACES).bitwiseOR(place.cast("bigint").bitwiseAND(PLACES))
 
-    Sorted, equal k-mers stand together in text order; the distance from the
-    first of them is the occurrence's number.
-    """
-    bits = lambda x: F.shiftright(x, PLACE_BITS)
-    packed = F.sort_array(
-        F.transform(kmers, lambda h, i: F.shiftleft(F.shiftright(h, PLACE_BITS), PLACE_BITS).bitwiseOR(i.cast("bigint").bitwiseAND(PLACES)))
-    )
 
-    def number(ordered: Column) -> Column:
-        fresh = lambda x, i: (i == 0) | (bits(F.get(ordered, F.greatest(i - 1, F.lit(0)))) != bits(x))
-        firsts = F.filter(F.transform(ordered, lambda x, i: F.when(fresh(x, i), i)), lambda i: i.isNotNull())
+def _equal_above(bits: int, one: Column, other: Column) -> Column:
+    """Whether two numbers agree but for their lowest ``bits``; NULL if either is."""
+    return F.shiftright(one.bitwiseXOR(other), bits) == 0
 
-        def spread(starts: Column) -> Column:
-            end = lambda j: F.coalesce(F.get(starts, j + 1), F.size(ordered))
-            return F.flatten(
-                F.transform(
-                    starts,
-                    lambda start, j: F.transform(
-                        F.slice(ordered, start + 1, end(j) - start),
-                        lambda x, n: F.shiftleft(F.shiftright(F.xxhash64(bits(x), n), PLACE_BITS), PLACE_BITS).bitwiseOR(
-                            x.bitwiseAND(PLACES)
-                        ),
-                    ),
-                )
-            )
 
-        return bind(firsts, spread)
+def _kmers(found: Column) -> Column:
+    return F.transform(found, lambda w, i: _placed(F.xxhash64(w, *(F.get(found, i + n) for n in range(1, K))), i))
 
-    return bind(packed, number)
 
+def _numbered(repeats: Column) -> Column:
+    """New hashes for the second and later occurrences, which stand together in text order."""
+    first = lambda x, i: ~F.coalesce(_equal_above(PLACE_BITS, x, F.get(repeats, i - 1)), F.lit(False))
+    firsts = F.filter(F.transform(repeats, lambda x, i: F.when(first(x, i), i)), lambda i: i.isNotNull())
 
-def signature(text: Column) -> Column:
-    """The text's signature: one hash per slot that any k-mer fell into.
+    def number(starts: Column) -> Column:
+        end = lambda j: F.coalesce(F.get(starts, j + 1), F.size(repeats))
+        again = lambda start, j: F.transform(
+            F.slice(repeats, start + 1, end(j) - start), lambda x, n: _placed(F.xxhash64(F.shiftright(x, PLACE_BITS), n), x)
+        )
+        return F.flatten(F.transform(starts, again))
 
-    Texts shorter than ``K`` words have one k-mer of what words they have; a NULL
-    text counts as empty and has an empty signature.
-    """
-    slot = lambda x: F.shiftright(x, 64 - SLOT_BITS)
-    place = lambda x: x.bitwiseAND(PLACES)
-    hashes = F.transform(words(text), lambda w: F.xxhash64(w))
-    kmers = lambda h: F.when(F.size(h) == 0, F.array().cast("array<bigint>")).otherwise(
-        F.transform(F.sequence(F.lit(1), F.greatest(F.size(h) - K + 1, F.lit(1))), lambda i: F.xxhash64(F.slice(h, i, K)))
-    )
-    lowest = lambda ranked: F.filter(
-        ranked, lambda x, i: (i < KEPT) | (slot(F.get(ranked, F.greatest(i - KEPT, F.lit(0)))) != slot(x))
+    return bind(firsts, number)
+
+
+def _ranked(ordered: Column) -> Column:
+    """The k-mers by slot and rank; a k-mer's first occurrence keeps its hash."""
+    repeats = F.filter(ordered, lambda x, i: _equal_above(PLACE_BITS, x, F.get(ordered, i - 1)))
+    return bind(
+        repeats,
+        lambda found: F.when(F.size(found) == 0, ordered).otherwise(
+            F.sort_array(F.concat(F.array_except(ordered, found), _numbered(found)))
+        ),
     )
-    in_text_order = lambda chosen: F.array_sort(
-        F.transform(chosen, lambda x: F.struct(slot(x).alias("slot"), place(x).alias("place"), x.alias("kmer")))
+
+
+def _lowest(ranked: Column) -> Column:
+    """Each slot's ``KEPT`` lowest k-mers in text order, their place above the rest of the hash."""
+    beyond = lambda x, i: F.coalesce(_equal_above(64 - SLOT_BITS, x, F.get(ranked, i - KEPT)), F.lit(False))
+    turned = lambda x: (
+        F.shiftleft(F.shiftright(x, 64 - SLOT_BITS), 64 - SLOT_BITS)
+        .bitwiseOR(F.shiftleft(x.bitwiseAND(PLACES), HASH_BITS))
+        .bitwiseOR(F.shiftright(x, PLACE_BITS).bitwiseAND(HASHES))
     )
+    return F.sort_array(F.transform(F.filter(ranked, lambda x, i: ~beyond(x, i)), turned))
 
-    def tuples(chosen: Column) -> Column:
-        same = lambda x, i: F.coalesce(F.get(chosen, i)["slot"] == x["slot"], F.lit(False))
-        hashed = F.transform(
-            chosen,
-            lambda x, i: F.when(
-                (i == 0) | ~same(x, F.greatest(i - 1, F.lit(0))),
-                F.xxhash64(
-                    x["slot"],
-                    F.shiftright(x["kmer"], PLACE_BITS),
-                    *(F.when(same(x, i + n), F.shiftright(F.get(chosen, i + n)["kmer"], PLACE_BITS)) for n in range(1, KEPT)),
-                ),
-            ),
-        )
-        return F.filter(hashed, lambda x: x.isNotNull())
 
-    return bind(in_text_order(bind(F.sort_array(_numbered_of(hashes, kmers)), lowest)), tuples)
+def _tuples(chosen: Column) -> Column:
+    """One hash per slot over its k-mers in their order."""
+    same = lambda x, i: F.coalesce(_equal_above(64 - SLOT_BITS, x, F.get(chosen, i)), F.lit(False))
+    rest = lambda x: x.bitwiseAND(HASHES)
+    hashed = lambda x, i: F.xxhash64(
+        F.shiftright(x, 64 - SLOT_BITS), rest(x), *(F.when(same(x, i + n), rest(F.get(chosen, i + n))) for n in range(1, KEPT))
+    )
+    return F.filter(F.transform(chosen, lambda x, i: F.when(~same(x, i - 1), hashed(x, i))), lambda x: x.isNotNull())
+
 
+def signature(text: Column) -> Column:
+    """The text's signature: one hash per slot that any k-mer fell into.
 
-def _numbered_of(hashes: Column, kmers) -> Column:
-    return _numbered(bind(hashes, kmers))
+    A NULL text counts as empty and has an empty signature.
+    """
+    kmers = bind(words(text), _kmers)
+    return bind(bind(bind(F.sort_array(kmers), _ranked), _lowest), _tuples)
 
 
 def likeness(one: Column, other: Column) -> Column:

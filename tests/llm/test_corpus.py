@@ -225,3 +225,12 @@ def test_fingerprints_follow_order(spark):
     assert same == empty == 1.0 and other == 0.0
     assert near > moved
     assert df.select(as_text(F.col("a"))).first()[0]
+
+
+def test_fingerprints_tell_repeats_apart(spark):
+    """A passage said once more changes the fingerprint, although no new word pair appears."""
+    passage = " ".join(f"w{i}" for i in range(60))
+    rows = [(" ".join([passage] * n),) for n in (2, 3, 3)]
+    two, three, again = (r[0] for r in spark.createDataFrame(rows, "text string").select(signature(F.col("text"))).collect())
+    assert three == again and two != three
+    assert len(set(two) & set(three)) >= 10
