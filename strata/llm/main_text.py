@@ -124,11 +124,15 @@ def blocks(html: str) -> list[Block]:
     return found
 
 
+def stop_share(text: str) -> float:
+    words = WORD.findall(text.lower())
+    return sum(map(STOP_WORDS.__contains__, words)) / max(1, len(words))
+
+
 def classify(found: list[Block]) -> None:
     """Set ``good`` on every block."""
     for block in found:
-        words = WORD.findall(block.text.lower())
-        stops = sum(w in STOP_WORDS for w in words) / max(1, len(words))
+        stops = 0.0 if block.clutter else stop_share(block.text)
         if block.clutter or block.linked > LINKED * len(block.text) and (not block.article or stops < PROSE):
             block.good = False
         elif len(block.text) >= SHORT and stops >= PROSE:
