@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.functions.expressions import delta
+from strata.functions.expressions import delta, reached
 from strata.operators.relational import first_per_key
 from strata.plans.audits import GAP_TOLERANCE
-from strata.streaming.events import EVENT_INDICATOR
+from strata.streaming.events import EVENT_INDICATOR, EVENT_TARGET
 
 # Delay bands (seconds) between event time and publish time, lower bound inclusive.
 DELAY_BANDS = [("under_1m", 0, 60), ("1m_1h", 60, 3600), ("1h_1d", 3600, 86400), ("over_1d", 86400, None)]
@@ -111,6 +111,34 @@ def update_history(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def live_indicator(latest: DataFrame, municipal_gold: DataFrame) -> DataFrame:
+    """The municipal Gold indicator with the latest streamed results and targets.
+
+    ``latest`` has one update per municipality and event type.  Gold's value stays
+    where an update or its value is missing; gap and attainment follow anew."""
+    kind = F.col("event_type")
+    of = lambda event_type, value: F.max(F.when(kind == event_type, F.col(value)))
+    updates = latest.where(kind.isin(EVENT_INDICATOR, EVENT_TARGET)).groupBy("co_municipio").agg(
+        of(EVENT_INDICATOR, "pc_alfabetizado").alias("_result"),
+        of(EVENT_TARGET, "pc_alfabetizado").alias("_sheet_result"),
+        of(EVENT_TARGET, "meta_2025").alias("_target"),
+        F.max("event_ts").alias("last_event_ts"),
+    )
+    result, target = "pc_alfabetizado_metas_2025", "meta_2025"
+    return (
+        municipal_gold.withColumnRenamed("atingiu_meta_2025", "atingiu_antes")
+        .join(updates, "co_municipio", "left")
+        .withColumn("pc_alfabetizado_aeeb_2025", F.coalesce("_result", "pc_alfabetizado_aeeb_2025"))
+        .withColumn(result, F.coalesce("_sheet_result", result))
+        .withColumn(target, F.coalesce("_target", target))
+        .select(
+            "co_uf", "co_municipio", "no_municipio", "pc_alfabetizado_aeeb_2025", result, target,
+            delta(result, target).alias("gap_meta_2025"), reached(result, target).alias("atingiu_meta_2025"),
+            "atingiu_antes", "last_event_ts",
+        )
+    )
+
+
 def event_gold_drift(latest: DataFrame, municipal_gold: DataFrame) -> DataFrame:
     """Latest streamed indicator result beside the Gold assessment result."""
     ev = latest.where(F.col("event_type") == F.lit(EVENT_INDICATOR)).select(

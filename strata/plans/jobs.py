@@ -250,6 +250,18 @@ def summarize_school_resources(spark: SparkSession, source_dir: str) -> DataFram
     return R.school_resources_by_state_network(Workspace(spark, source_dir, stored=False).silver("censo_escola"))
 
 
+def rank_pupils_short_of_target(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Municipalities by how many more pupils must become literate to reach the 2025 target."""
+    ws = Workspace(spark, source_dir, stored=False)
+    return R.pupils_short_of_target(ws.silver("metas_municipios"), ws.silver("censo_escola"))
+
+
+def reconcile_state_results(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Published state results beside those rebuilt from the municipalities."""
+    ws = Workspace(spark, source_dir, stored=False)
+    return R.state_result_reconciliation(ws.silver("aeeb_estado"), ws.silver("aeeb_municipio"), ws.silver("censo_escola"))
+
+
 def estimate_schools_by_municipality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sketched distinct schools and exact lines per municipality."""
     return R.approx_distinct_schools_by_municipality(Workspace(spark, source_dir).raw("school_census"))
@@ -359,6 +371,12 @@ def compare_stream_with_gold(spark: SparkSession, source_dir: str) -> DataFrame:
     return E.event_gold_drift(E.latest_per_key(_deliveries(ws)), ws.gold("indicador_municipio"))
 
 
+def refresh_indicator_live(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The municipal Gold indicator brought up to date with the latest streamed updates."""
+    ws = Workspace(spark, source_dir, stored=False)
+    return E.live_indicator(E.latest_per_key(_deliveries(ws)), ws.gold("indicador_municipio"))
+
+
 def trace_update_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each municipality's streamed results and targets with the period each held."""
     return E.update_history(_deliveries(Workspace(spark, source_dir, stored=False)))

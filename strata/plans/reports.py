@@ -8,16 +8,18 @@ from __future__ import annotations
 import operator
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.functions.expressions import delta, ratio
-from strata.functions.measures import flag_share, mean, total
+from strata.functions.expressions import delta, ratio, round_to
+from strata.functions.measures import EXACT_SUM_TYPE, flag_share, mean, total
 from strata.operators.cleaning import require, segment
-from strata.plans.gold import TARGET_LABEL_MUNICIPAL, early_years_schools
+from strata.plans.gold import DEPENDENCY, NETWORK_PUBLIC, TARGET_LABEL_MUNICIPAL, early_years_schools
 
 RESULT_YEARS = (2023, 2024, 2025)
 TARGET_YEARS = tuple(range(2024, 2031))
+# Census dependency codes of public schools: federal, state, municipal.
+PUBLIC_DEPENDENCIES = (1, 2, 3)
 # Relative standard error asked of the distinct-count sketch (HyperLogLog++).
 DISTINCT_RSD = 0.02
 # Rank accuracy of approximate percentiles: rank error at most n / accuracy.
@@ -138,6 +140,78 @@ def school_resources_by_state_network(schools_silver: DataFrame) -> DataFrame:
     )
 
 
+def second_grade_pupils(schools_silver: DataFrame, dependencies: tuple[int, ...]) -> DataFrame:
+    """Second-grade pupils per municipality in schools of the given dependencies.
+
+    A school on several census lines counts once, with its greatest value."""
+    schools = (
+        schools_silver.where(F.col("tp_dependencia").isin(*dependencies))
+        .groupBy("co_municipio", "co_entidade")
+        .agg(F.max(F.coalesce("qt_mat_fund_ai_2", F.lit(0))).alias("_pupils"))
+    )
+    return schools.groupBy("co_municipio").agg(F.sum("_pupils").cast("long").alias("pupils"))
+
+
+def pupils_short_of_target(targets_silver: DataFrame, schools_silver: DataFrame) -> DataFrame:
+    """Municipalities ranked by how many more second-grade pupils of their schools
+    must become literate to reach the 2025 target, with the share of the national
+    total that each rank and those above it make up.
+
+    The ranking sorts one row per municipality, however many schools there are."""
+    lines = require(segment(targets_silver, "tp_rede", TARGET_LABEL_MUNICIPAL), ["co_municipio"])
+    short = (F.col("meta_2025") - F.col("pc_alfabetizado_2025")) / F.lit(100.0) * F.col("pupils")
+    best = (
+        lines.join(second_grade_pupils(schools_silver, (DEPENDENCY["qtd_escolas_municipais"],)), "co_municipio")
+        .select(
+            "co_municipio", "pupils",
+            F.struct(
+                round_to(short, 4).alias("pupils_short"),
+                delta("pc_alfabetizado_2025", "meta_2025").alias("gap_meta_2025"),
+                delta("pc_alfabetizado_2025", "pc_alfabetizado_2023").alias("evolucao_2023_2025"),
+            ).alias("_line"),
+        )
+        .where("_line.pupils_short > 0")
+        .groupBy("co_municipio", "pupils")
+        .agg(F.max("_line").alias("_line"))
+        .select("co_municipio", "pupils", "_line.*")
+    )
+    ranking = Window.orderBy(F.desc("pupils_short"), "co_municipio").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = F.sum(F.col("pupils_short").cast("decimal(28,4)"))
+    return best.select(
+        F.row_number().over(ranking).cast("long").alias("rank"), "co_municipio", "pupils", "pupils_short",
+        (summed.over(ranking).cast("double") / summed.over(Window.partitionBy()).cast("double")).alias("cumulative_share"),
+        "gap_meta_2025", "evolucao_2023_2025",
+    )
+
+
+def state_result_reconciliation(
+    state_silver: DataFrame, municipal_silver: DataFrame, schools_silver: DataFrame
+) -> DataFrame:
+    """Each published public-network state result beside the one that its
+    municipalities give, weighted by the second-grade pupils of their public schools.
+
+    A municipality's result is the mean of its different values between 0 and 100."""
+    place = ["co_uf", "nu_ano_avaliacao"]
+    result = F.col("pc_aluno_alfabetizado")
+    results = (
+        segment(municipal_silver, "id_tipo_rede", NETWORK_PUBLIC).where(result.between(0, 100))
+        .select(*place, "co_municipio", result).distinct()
+        .groupBy(*place, "co_municipio").agg(mean(result, digits=None).alias("_result"))
+    )
+    weighed = results.join(second_grade_pupils(schools_silver, PUBLIC_DEPENDENCIES).where("pupils > 0"), "co_municipio")
+    rebuilt = weighed.groupBy(*place).agg(
+        F.sum((F.col("_result") * F.col("pupils")).cast(EXACT_SUM_TYPE)).cast("double").alias("_sum"),
+        F.count(F.lit(1)).alias("_municipalities"),
+        F.sum("pupils").alias("_pupils"),
+    )
+    published = segment(state_silver, "id_tipo_rede", NETWORK_PUBLIC).select(*place, result.alias("published_pc"))
+    return published.join(rebuilt, place, "left").withColumn("rebuilt_pc", F.col("_sum") / F.col("_pupils")).select(
+        *place, "published_pc", "rebuilt_pc", (F.col("rebuilt_pc") - F.col("published_pc")).alias("diff"),
+        F.coalesce("_municipalities", F.lit(0)).cast("long").alias("n_municipalities"),
+        F.coalesce("_pupils", F.lit(0)).cast("long").alias("n_pupils"),
+    )
+
+
 def approx_distinct_schools_by_municipality(census: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
     """Exact line count and sketched distinct-school count per municipality.
 
@@ -169,6 +243,6 @@ def approx_literacy_quantiles_by_state(municipal_gold: DataFrame, accuracy: int
 
 __all__ = [
     "target_trajectory_long", "target_risk_projection", "state_target_risk_projection", "state_network_results_pivot", "municipal_network_results_pivot",
-    "school_facilities_by_state_location", "school_resources_by_state_network", "approx_distinct_schools_by_municipality",
+    "school_facilities_by_state_location", "school_resources_by_state_network", "pupils_short_of_target", "state_result_reconciliation", "approx_distinct_schools_by_municipality",
     "approx_literacy_quantiles_by_state",
 ]
