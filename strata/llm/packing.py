@@ -13,13 +13,13 @@ from __future__ import annotations
 import base64
 import os
 import re
-import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -66,9 +66,10 @@ def cut(n: int, capacity: int) -> list[tuple[int, int]]:
 
 
 def tokenize_documents(documents: DataFrame, tokenizer_dir: str | None = None, capacity: int = CAPACITY) -> DataFrame:
-    """One row per piece of each document: ``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32``.
+    """One row per piece of each document: ``doc_id``, ``piece``, ``start``, ``length``, ``ids``.
 
-    A NULL or empty text has the end id alone.  ``tokenizer_dir`` holds the
+    ``ids`` holds the piece's token ids as unsigned 32-bit little-endian numbers.  A
+    NULL or empty text has the end id alone.  ``tokenizer_dir`` holds the
     vocabulary on every machine and defaults to the variable TOKENIZER_DIR.
     """
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
@@ -79,14 +80,14 @@ def tokenize_documents(documents: DataFrame, tokenizer_dir: str | None = None, c
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 ids = token_ids(text or "", folder)
                 rows += [
-                    (doc_id, i, start, length, zlib.crc32(ids[start : start + length]))
+                    (doc_id, i, start, length, ids[start : start + length].tobytes())
                     for i, (start, length) in enumerate(cut(len(ids), capacity))
                 ]
-            out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
+            out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"])
             yield out.astype({"doc_id": "Int64"})
 
     return documents.select(F.col("doc_id").cast("bigint"), "text").mapInPandas(
-        pieces, "doc_id long, piece int, start long, length long, ids_crc32 long"
+        pieces, "doc_id long, piece int, start long, length long, ids binary"
     )
 
 
@@ -143,12 +144,14 @@ def pack_best_fit(
         .drop(key)
     )
 
-    def fill(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bins = OpenSequences(capacity, open_sequences)
         first = TaskContext.get().partitionId() << 40
         for batch in batches:
-            placed = np.array([bins.place(length) for length in batch["length"].tolist()], dtype="int64").reshape(-1, 2)
-            yield batch.assign(sequence_id=first + placed[:, 0], offset=placed[:, 1])
+            lengths = batch.column(batch.schema.names.index("length")).to_pylist()
+            placed = np.array([bins.place(length) for length in lengths], dtype="int64").reshape(-1, 2)
+            added = [pa.array(first + placed[:, 0]), pa.array(placed[:, 1])]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *added], [*batch.schema.names, "sequence_id", "offset"])
 
     added = [T.StructField(name, T.LongType()) for name in ("sequence_id", "offset")]
-    return dealt.mapInPandas(fill, T.StructType([*dealt.schema.fields, *added]))
+    return dealt.mapInArrow(fill, T.StructType([*dealt.schema.fields, *added]))

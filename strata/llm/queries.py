@@ -82,7 +82,10 @@ def score_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each tokenized document lies in sequences of 1,024 tokens."""
-    return pack_best_fit(tokenize_documents(read_table(spark, folder, "documents")))
+    packed = pack_best_fit(tokenize_documents(read_table(spark, folder, "documents")))
+    return packed.select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset"
+    )
 
 
 def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:

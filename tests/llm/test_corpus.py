@@ -5,13 +5,13 @@ from __future__ import annotations
 import os
 import random
 import re
-import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from strata.llm.components import connected_components
 from strata.llm.fingerprints import as_text, likeness, signature
 from strata.llm.language_id import UNDETERMINED, identify_language, train_from
@@ -157,13 +157,22 @@ def test_packing_round_trip(documents, rows):
     packed = pack_best_fit(tokenize_documents(documents)).toPandas()
     for r in packed.itertuples():
         piece = np.array(ids[r.doc_id][r.start : r.start + r.length], "<u4")
-        assert len(piece) == r.length and zlib.crc32(piece.tobytes()) == r.ids_crc32
+        assert len(piece) == r.length and piece.tobytes() == r.ids
     assert packed.groupby("doc_id")["length"].sum().to_dict() == {i: len(x) for i, x in ids.items()}
     for _, sequence in packed.sort_values("offset").groupby("sequence_id"):
         assert (sequence["offset"] == sequence["length"].cumsum() - sequence["length"]).all()
         assert sequence["length"].sum() <= 1024
 
 
+def test_packed_sequences_hold_their_texts(spark, documents, rows):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    pieces = corpus_pipeline.pack_sequences(spark, documents, "").orderBy("doc_id", "piece").toPandas()
+    texts = pieces.groupby("doc_id")["ids"].agg(lambda ids: tokenizer.decode(np.frombuffer(b"".join(ids), "<u4")[:-1].tolist()))
+    assert texts.to_dict() == {i: t or "" for i, t, *_ in rows}
+
+
 def test_main_text_of_odd_pages():
     body = "the river and the stone in the morning light of the market is what it was for us. " * 2
     page = (
