@@ -6,9 +6,12 @@ a line found in a third of all documents is summed up where the documents lie.
 Lines whose estimate is too near the limit to trust get an exact distinct count.
 
 Copies of one document repeat all its lines on many sites too, and removing those
-would leave nothing of the document.  So a second sketch counts the distinct
-documents around the line, by their middle lines: boilerplate stands in documents
-that are otherwise unlike each other.
+would leave nothing of the document.  So every group of copies or near copies
+around a line counts once, whatever its size.  A group is known by the longest of
+its other lines.  Where widespread lines make up a good part of the document apart
+from the tested line, it is one of many copies, and the longest widespread line
+names the group: edited lines differ from copy to copy, these don't.  Otherwise the
+longest of the remaining lines does.
 """
 
 from __future__ import annotations
@@ -21,6 +24,8 @@ from strata.llm.shared import SPACES, broadcast_below, row_hash, saved, unused_n
 #: Standard error of a sketch with 2**LG_K registers is below 1.04 / sqrt(2**LG_K).
 LG_K = 10
 NEAR = 4 * 1.04 / 2 ** (LG_K / 2)
+#: A document is no copy if its own lines are so many times as long as the widespread ones around the tested line.
+OWN = 2
 
 
 def line_hash(line: Column) -> Column:
@@ -28,42 +33,26 @@ def line_hash(line: Column) -> Column:
 
 
 def _lines(documents: DataFrame, text: str, site: str) -> DataFrame:
-    """Each distinct non-blank line of each document: ``line``, ``site``, ``body``."""
-    hashes = F.transform(
-        F.filter(F.split(F.col(text), "\n"), lambda x: F.btrim(x, F.lit(SPACES)) != ""), lambda x: line_hash(x)
+    """Each distinct non-blank line of each document: ``document``, ``site``, ``line``, ``length``."""
+    lines = F.filter(F.split(F.col(text), "\n"), lambda x: F.btrim(x, F.lit(SPACES)) != "")
+    sized = F.transform(
+        lines, lambda x: F.struct(line_hash(x).alias("line"), F.char_length(F.btrim(x, F.lit(SPACES))).alias("length"))
     )
-    held = documents.select(F.coalesce(F.col(site), F.lit("")).alias("site"), hashes.alias("hashes"))
-    return held.select(
-        "site",
-        F.get("hashes", F.floor(F.size("hashes") / 2).cast("int")).alias("body"),
-        F.explode(F.array_distinct("hashes")).alias("line"),
-    )
-
+    return documents.select(
+        row_hash(documents).alias("document"),
+        F.coalesce(F.col(site), F.lit("")).alias("site"),
+        F.explode(F.array_distinct(sized)).alias("found"),
+    ).select("document", "site", "found.*")
 
-def boilerplate_lines(
-    documents: DataFrame, min_sites: int = 8, min_unlike: float = 0.25, text: str = "text", site: str = "source"
-) -> DataFrame:
-    """Hashes of the boilerplate lines (``line``) with their number of ``sites``.
 
-    ``min_unlike`` is the least share of otherwise different documents among those
-    that hold the line.  NULL sites count as one site.
-    """
-    lines = _lines(documents, text, site)
+def _widespread(lines: DataFrame, min_sites: int) -> DataFrame:
+    """The lines on at least ``min_sites`` sites, copies included."""
     spread = saved(
         lines.groupBy("line")
-        .agg(
-            F.count("*").alias("documents"),
-            F.hll_sketch_agg("site", F.lit(LG_K)).alias("site_sketch"),
-            F.hll_sketch_agg("body", F.lit(LG_K)).alias("body_sketch"),
-        )
+        .agg(F.count("*").alias("documents"), F.hll_sketch_agg("site", F.lit(LG_K)).alias("sketch"))
         .filter(F.col("documents") >= min_sites)
-        .select(
-            "line",
-            F.hll_sketch_estimate("site_sketch").alias("sites"),
-            (F.hll_sketch_estimate("body_sketch") >= min_unlike * F.col("documents")).alias("unlike"),
-        )
-        .filter(F.col("unlike") & (F.col("sites") >= min_sites * (1 - NEAR) - 1))
-        .drop("unlike")
+        .select("line", F.hll_sketch_estimate("sketch").alias("sites"))
+        .filter(F.col("sites") >= min_sites * (1 - NEAR) - 1)
     )
     near = F.abs(F.col("sites") - min_sites) <= min_sites * NEAR + 1
     exact = (
@@ -73,7 +62,50 @@ def boilerplate_lines(
         .groupBy("line")
         .agg(F.count("*").alias("sites"))
     )
-    return spread.filter(~near).unionByName(exact).filter(F.col("sites") >= min_sites)
+    return saved(spread.filter(~near).unionByName(exact).filter(F.col("sites") >= min_sites))
+
+
+def _groups(lines: DataFrame, widespread: DataFrame) -> DataFrame:
+    """Each widespread line of each document (``line``, ``site``) with the ``group`` of copies around it."""
+    wide = F.col("wide").isNotNull()
+    sized = F.struct("length", "line")
+    marked = lines.join(broadcast_below(widespread.select("line", F.lit(True).alias("wide"))), "line", "left")
+    held = (
+        marked.groupBy("document", "site")
+        .agg(
+            F.max(F.when(~wide, sized)).alias("own"),
+            F.coalesce(F.sum(F.when(~wide, F.col("length"))), F.lit(0)).alias("own_length"),
+            F.sum(F.when(wide, F.col("length"))).alias("wide_length"),
+            F.collect_list(F.when(wide, sized)).alias("shared"),
+        )
+        .filter(F.size("shared") > 0)
+        .withColumn("first", F.array_max("shared"))
+        .withColumn("second", F.array_max(F.array_remove("shared", F.col("first"))))
+        .withColumn("tested", F.explode("shared"))
+    )
+    own = F.col("own_length") > OWN * (F.col("wide_length") - F.col("tested.length"))
+    other = F.when(F.col("tested") == F.col("first"), F.col("second")).otherwise(F.col("first"))
+    return held.select(F.col("tested.line").alias("line"), "site", F.when(own, F.col("own")).otherwise(other)["line"].alias("group"))
+
+
+def boilerplate_lines(documents: DataFrame, min_sites: int = 8, text: str = "text", site: str = "source") -> DataFrame:
+    """Hashes of the boilerplate lines (``line``) with the number of ``places`` where they stand.
+
+    A place is a site, or a group of copies that is spread over several sites.  NULL
+    sites count as one site.
+    """
+    lines = _lines(documents, text, site)
+    widespread = _widespread(lines, min_sites)
+    return (
+        _groups(lines, widespread)
+        .groupBy("line", "group")
+        .agg(F.min("site").alias("site"), F.max("site").alias("last"))
+        .groupBy("line", F.when(F.col("site") == F.col("last"), F.col("site")).alias("site"))
+        .agg(F.count("*").alias("groups"))
+        .groupBy("line")
+        .agg(F.sum(F.when(F.col("site").isNull(), F.col("groups")).otherwise(1)).alias("places"))
+        .filter(F.col("places") >= min_sites)
+    )
 
 
 def remove_boilerplate(documents: DataFrame, min_sites: int = 8, text: str = "text", site: str = "source") -> DataFrame:

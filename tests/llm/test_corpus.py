@@ -124,6 +124,19 @@ def test_boilerplate_goes_and_copies_stay(spark):
     assert (found[80]["text"], found[81]["text"], found[82]["text"]) == (None, "", "")
 
 
+def test_each_group_of_copies_counts_once(spark):
+    rng = random.Random(12)
+    notice = "All rights reserved by nobody."
+    unlike = ["\n".join([prose(rng, 12), prose(rng, 12), notice]) for _ in range(60)]
+    copied = [prose(rng, 12) for _ in range(3)]
+    first, last = prose(rng, 27), prose(rng, 12)
+    edited = ["\n".join([first, prose(rng, 12), last]) for _ in range(27)]
+    texts = unlike + ["\n".join([*copied, notice])] * 1000 + edited
+    rows = [(i, t, "en", f"s{i % 20}", 0) for i, t in enumerate(texts)]
+    found = {r["doc_id"]: r["text"] for r in remove_boilerplate(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == {i: t.removesuffix("\n" + notice) for i, t in enumerate(texts)}
+
+
 def test_rule_counts_match_brute_force(documents, rows):
     found = {r["doc_id"]: r for r in quality_verdicts(documents).collect()}
     assert len(found) == len(rows)
