@@ -137,6 +137,15 @@ def test_each_group_of_copies_counts_once(spark):
     assert found == {i: t.removesuffix("\n" + notice) for i, t in enumerate(texts)}
 
 
+def test_footer_of_two_line_documents_goes(spark):
+    rng = random.Random(13)
+    footer = "All rights reserved by nobody."
+    texts = [prose(rng, 12) for _ in range(40)]
+    rows = [(i, f"{t}\n{footer}", "en", f"s{i % 12}", 0) for i, t in enumerate(texts)]
+    found = {r["doc_id"]: r["text"] for r in remove_boilerplate(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == dict(enumerate(texts))
+
+
 def test_rule_counts_match_brute_force(documents, rows):
     found = {r["doc_id"]: r for r in quality_verdicts(documents).collect()}
     assert len(found) == len(rows)
