@@ -7,11 +7,11 @@ Lines whose estimate is too near the limit to trust get an exact distinct count.
 
 Copies of one document repeat all its lines on many sites too, and removing those
 would leave nothing of the document.  So every group of copies or near copies
-around a line counts once, whatever its size.  A group is known by the longest of
-its other lines.  Where widespread lines make up a good part of the document apart
-from the tested line, it is one of many copies, and the longest widespread line
-names the group: edited lines differ from copy to copy, these don't.  Otherwise the
-longest of the remaining lines does.
+around a line counts once, whatever its size.  A group is known by one of its other
+lines.  Where widespread lines make up a good part of the document apart from the
+tested line, it is one of many copies, and the line in most documents names the
+group: edited lines differ from copy to copy, this one hardly does.  Otherwise the
+longest line that isn't widespread names it.
 """
 
 from __future__ import annotations
@@ -24,8 +24,10 @@ from strata.llm.shared import SPACES, broadcast_below, row_hash, saved, unused_n
 #: Standard error of a sketch with 2**LG_K registers is below 1.04 / sqrt(2**LG_K).
 LG_K = 10
 NEAR = 4 * 1.04 / 2 ** (LG_K / 2)
-#: A document is no copy if its own lines are so many times as long as the widespread ones around the tested line.
+#: A document is no copy if its own lines are more than so many times as long as the widespread ones around the
+#: tested line and, where these are several, more than so many times their number: small edits reach most long lines.
 OWN = 2
+SEVERAL = 3
 
 
 def line_hash(line: Column) -> Column:
@@ -51,41 +53,44 @@ def _widespread(lines: DataFrame, min_sites: int) -> DataFrame:
         lines.groupBy("line")
         .agg(F.count("*").alias("documents"), F.hll_sketch_agg("site", F.lit(LG_K)).alias("sketch"))
         .filter(F.col("documents") >= min_sites)
-        .select("line", F.hll_sketch_estimate("sketch").alias("sites"))
+        .select("line", "documents", F.hll_sketch_estimate("sketch").alias("sites"))
         .filter(F.col("sites") >= min_sites * (1 - NEAR) - 1)
     )
     near = F.abs(F.col("sites") - min_sites) <= min_sites * NEAR + 1
     exact = (
         lines.join(broadcast_below(spread.filter(near).select("line")), "line", "left_semi")
         .groupBy("line", "site")
-        .agg(F.lit(1).alias("one"))
+        .agg(F.count("*").alias("documents"))
         .groupBy("line")
-        .agg(F.count("*").alias("sites"))
+        .agg(F.sum("documents").alias("documents"), F.count("*").alias("sites"))
     )
     return saved(spread.filter(~near).unionByName(exact).filter(F.col("sites") >= min_sites))
 
 
 def _groups(lines: DataFrame, widespread: DataFrame) -> DataFrame:
     """Each widespread line of each document (``line``, ``site``) with the ``group`` of copies around it."""
-    wide = F.col("wide").isNotNull()
-    sized = F.struct("length", "line")
-    marked = lines.join(broadcast_below(widespread.select("line", F.lit(True).alias("wide"))), "line", "left")
+    wide = F.col("documents").isNotNull()
+    marked = lines.join(broadcast_below(widespread.select("line", "documents")), "line", "left")
     held = (
         marked.groupBy("document", "site")
         .agg(
-            F.max(F.when(~wide, sized)).alias("own"),
+            F.max(F.when(~wide, F.struct("length", "line"))).alias("own"),
+            F.count(F.when(~wide, 1)).alias("own_lines"),
             F.coalesce(F.sum(F.when(~wide, F.col("length"))), F.lit(0)).alias("own_length"),
             F.sum(F.when(wide, F.col("length"))).alias("wide_length"),
-            F.collect_list(F.when(wide, sized)).alias("shared"),
+            F.collect_list(F.when(wide, F.struct("documents", "length", "line"))).alias("shared"),
         )
         .filter(F.size("shared") > 0)
         .withColumn("first", F.array_max("shared"))
         .withColumn("second", F.array_max(F.array_remove("shared", F.col("first"))))
         .withColumn("tested", F.explode("shared"))
     )
-    own = F.col("own_length") > OWN * (F.col("wide_length") - F.col("tested.length"))
+    others = F.size("shared") - 1
+    copy = (F.col("own_length") <= OWN * (F.col("wide_length") - F.col("tested.length"))) | (
+        (others >= SEVERAL) & (F.col("own_lines") <= OWN * others)
+    )
     other = F.when(F.col("tested") == F.col("first"), F.col("second")).otherwise(F.col("first"))
-    return held.select(F.col("tested.line").alias("line"), "site", F.when(own, F.col("own")).otherwise(other)["line"].alias("group"))
+    return held.select(F.col("tested.line").alias("line"), "site", F.when(copy, other["line"]).otherwise(F.col("own.line")).alias("group"))
 
 
 def boilerplate_lines(documents: DataFrame, min_sites: int = 8, text: str = "text", site: str = "source") -> DataFrame:

@@ -131,7 +131,9 @@ def test_each_group_of_copies_counts_once(spark):
     copied = [prose(rng, 12) for _ in range(3)]
     first, last = prose(rng, 27), prose(rng, 12)
     edited = ["\n".join([first, prose(rng, 12), last]) for _ in range(27)]
-    texts = unlike + ["\n".join([*copied, notice])] * 1000 + edited
+    base = [prose(rng, 4 + 3 * i) for i in range(12)]
+    scattered = ["\n".join(x + f" {i}" * (len(x) > 150 or rng.random() < 0.1) for x in base) for i in range(60)]
+    texts = unlike + ["\n".join([*copied, notice])] * 1000 + edited + scattered
     rows = [(i, t, "en", f"s{i % 20}", 0) for i, t in enumerate(texts)]
     found = {r["doc_id"]: r["text"] for r in remove_boilerplate(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert found == {i: t.removesuffix("\n" + notice) for i, t in enumerate(texts)}
