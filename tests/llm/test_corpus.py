@@ -22,7 +22,7 @@ from strata.llm.ngram_join import divide_skip, link_near_duplicates
 from strata.llm.packing import pack_best_fit, tokenize_documents
 from strata.llm.quality_model import describe, fit, score
 from strata.llm.quality_rules import keep_good_documents, quality_verdicts
-from strata.llm.secrets import find_secrets, train_on
+from strata.llm.secrets import RECALL, find_secrets, train, train_on, windows
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
 ENGLISH = "the of and to in is that for it was river stone market light paper garden window morning".split()
@@ -246,6 +246,22 @@ def test_secrets_by_rules_and_network(spark):
     assert (found[103]["n_assign"], found[103]["n_access"]) == (0, 0)
 
 
+def test_rare_secrets_train_the_network(spark):
+    # All credentials here are made up for the test.
+    text = F.when(F.col("id") % 20_000 == 7, F.concat(F.lit("api_key = "), F.sha2(F.col("id").cast("string"), 256)))
+    documents = spark.range(200_000).select(text.alias("text")).fillna("a plain text about internationalization")
+    assert train_on(documents) is not None
+
+
+def test_threshold_lets_the_required_share_pass():
+    # All credentials here are made up for the test.
+    rng = random.Random(14)
+    keys = ["".join(rng.choice("abcdef0123456789") for _ in range(32)) for _ in range(400)]
+    findings, others = ([w for k in part for w in windows(k, 0, 32)] for part in (keys[:200], keys[200:]))
+    network = train(findings, others)
+    assert (network.scores(findings[::5]) >= network.threshold).mean() >= RECALL
+
+
 def test_fingerprints_follow_order(spark):
     rng = random.Random(8)
     words = [f"w{i}" for i in range(400)]
