@@ -21,6 +21,10 @@ from strata.llm.shared import SPACE_RUN, SPACES, bind, broadcast_below, row_hash
 
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8
+#: Shares that mean the same in every language; scripts differ in marks and word length.
+IN_ANY_LANGUAGE = ("symbol_share", "dup_line_share")
+#: A group of so many rows takes half of its limits from the group above it.
+HALF = 30
 
 
 @dataclass(frozen=True)
@@ -124,22 +128,37 @@ def group_limits(measured: DataFrame, rules: Rules, language: str = "lang", sour
     The limit is the median plus a margin, or plus ``spread`` times the distance
     from the tenth percentile to the median where that is more.  Junk raises the
     upper quantiles of a group, not these.  Rows that fail the fixed rules don't count.
+
+    Few rows say little about what is usual, so small groups lean on the limits of
+    their language, and small languages on those of all rows.  A source whose median
+    is beyond its language's limit is mostly junk and gets the language's limit.
     """
     quantiles = {
         name: F.percentile_approx(F.col("measures")[name], [0.1, 0.5], F.lit(2000)).alias(name) for name in rules.margins
     }
-    sketched = measured.filter(~base_failed(rules)).groupBy(
-        F.col(language).alias("limit_language"), F.col(source).alias("limit_source")
-    ).agg(*quantiles.values())
-    return sketched.select(
-        "limit_language",
-        "limit_source",
-        F.struct(
-            *(
-                (F.col(name)[1] + F.greatest(F.lit(margin), rules.spread * (F.col(name)[1] - F.col(name)[0]))).alias(name)
-                for name, margin in rules.margins.items()
-            )
-        ).alias("limits"),
+    levels = saved(
+        measured.filter(~base_failed(rules))
+        .rollup(F.col(language).alias("limit_language"), F.col(source).alias("limit_source"))
+        .agg(F.grouping_id().alias("level"), F.count("*").alias("rows"), *quantiles.values())
+    )
+    own = {
+        name: F.col(name)[1] + F.greatest(F.lit(margin), rules.spread * (F.col(name)[1] - F.col(name)[0]))
+        for name, margin in rules.margins.items()
+    }
+    lean = lambda limit, above: (F.col("rows") * limit + HALF * above) / (F.col("rows") + HALF)
+    limits = lambda of: F.struct(*(limit.alias(name) for name, limit in of.items()))
+
+    everything = levels.filter("level = 3").select(limits(own).alias("above"))
+    languages = levels.filter("level = 1").crossJoin(F.broadcast(everything)).select(
+        F.col("limit_language").alias("of_language"),
+        limits({n: lean(x, F.col("above")[n]) if n in IN_ANY_LANGUAGE else x for n, x in own.items()}).alias("above"),
+    )
+    above = lambda name: F.col("above")[name]
+    capped = {n: F.when(F.col(n)[1] > above(n), above(n)).otherwise(lean(x, above(n))) for n, x in own.items()}
+    return (
+        levels.filter("level = 0")
+        .join(F.broadcast(languages), F.col("limit_language").eqNullSafe(F.col("of_language")))
+        .select("limit_language", "limit_source", limits(capped).alias("limits"))
     )
 
 

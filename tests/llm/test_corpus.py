@@ -173,6 +173,15 @@ def test_rules_drop_junk_and_keep_prose(spark):
     assert kept == set(range(40))
 
 
+def test_junk_of_small_and_bad_sources_goes(spark):
+    rng = random.Random(15)
+    junk = lambda: " ".join(w + "###" for w in prose(rng, 80).split())
+    good = [(i, prose(rng, 80), "en", f"s{i % 4}", 0) for i in range(200)]
+    bad = [(200 + i, junk(), "en", f"alone{i}" if i < 5 else "spam", 0) for i in range(45)]
+    kept = {r["doc_id"] for r in keep_good_documents(spark.createDataFrame(good + bad, SCHEMA)).collect()}
+    assert kept == set(range(200))
+
+
 def test_packing_round_trip(documents, rows):
     from tokenizers import Tokenizer
 
