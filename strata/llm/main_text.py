@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import re
 from bisect import bisect
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import cached_property
 from html import unescape
 
 import pandas as pd
@@ -41,6 +43,8 @@ CLUTTER_NAMES = set(
     " dialog footer form login masthead menu modal nav navbar navigation newsletter notice pagination pager popup promo"
     " related replies reply search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Names such as "has-sidebar" tell what a page's layout has, not what the element is.
+LAYOUT = re.compile(r"(?<![a-z])(?:has|with|without|no)[-_][^\s\"']*")
 #: Frequent function words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
     "a an and are as at be but by for from had has have he her his i in is it its not of on or she that the their they this"
@@ -57,6 +61,8 @@ WORD = re.compile(r"[^\W\d_]+")
 SHORT = 70
 LINKED = 0.4
 PROSE = 0.12
+#: An element with more than this share of the prose is no clutter, whatever its name.
+MOST = 0.8
 
 
 @dataclass
@@ -65,16 +71,40 @@ class Block:
 
     clutter: bool
     article: int
+    marks: tuple[int, ...] = ()  # the elements around it whose names mark clutter
     parts: list[str] = field(default_factory=list)
     linked: int = 0
     text: str = ""
     good: bool | None = None
 
+    @cached_property
+    def stops(self) -> float:
+        return stop_share(self.text)
+
+
+def weigh_names(found: list[Block]) -> None:
+    """Mark blocks as clutter by the names around them, unless the named element holds most of the prose.
+
+    Prose is compared within an article, or on the whole page if it has none.
+    """
+    if not any(b.marks for b in found):
+        return
+    articles = any(b.article for b in found)
+    long = [b for b in found if not b.clutter and bool(b.article) == articles and len(b.text) >= SHORT and b.linked <= LINKED * len(b.text)]
+    prose = [b for b in long if b.stops >= PROSE] or [b for b in long if len(b.text) >= 3 * SHORT]
+    whole, held = Counter(), Counter()
+    for block in prose:
+        whole[block.article] += len(block.text)
+        for mark in block.marks:
+            held[block.article, mark] += len(block.text)
+    for block in found:
+        block.clutter |= any(held[block.article, mark] <= MOST * whole[block.article] for mark in block.marks)
+
 
 def blocks(html: str) -> list[Block]:
     """The page's non-empty blocks, in order, with white space and character references resolved."""
     found: list[Block] = []
-    around: list[tuple[str, bool, int]] = []  # element, clutter, number of the article it lies in
+    around: list[tuple[str, bool, int, tuple[int, ...]]] = []  # element, clutter, number of its article, marks
     articles = links = at = 0
     current = Block(False, 0)
 
@@ -83,8 +113,8 @@ def blocks(html: str) -> list[Block]:
         current.text = " ".join(unescape("".join(current.parts)).split())
         if current.text:
             found.append(current)
-        _, clutter, article = around[-1] if around else ("", False, 0)
-        current = Block(clutter, article)
+        _, clutter, article, marks = around[-1] if around else ("", False, 0, ())
+        current = Block(clutter, article, marks)
 
     def add(text: str) -> None:
         if text:
@@ -108,19 +138,21 @@ def blocks(html: str) -> list[Block]:
             else:
                 while around and around[-1][0] in OPEN_ENDED and (around[-1][0] == "p" or around[-1][0] == name):
                     around.pop()
-                _, clutter, article = around[-1] if around else ("", False, 0)
-                named = {x for m in NAMES.finditer(tag[4]) for x in re.split(r"[^a-z]+", m[1].lower())}
+                _, clutter, article, marks = around[-1] if around else ("", False, 0, ())
+                named = {x for m in NAMES.finditer(tag[4]) for x in re.split(r"[^a-z]+", LAYOUT.sub("", m[1].lower()))}
                 if name in ("article", "main") and not article:
                     articles += 1
                     article = articles
-                    clutter = False
+                    clutter, marks = False, ()
                 if name != "hr":
-                    clutter |= bool(named & CLUTTER_NAMES) and name not in ("body", "html", "main")
+                    if named & CLUTTER_NAMES and name not in ("body", "html", "main"):
+                        marks += (tag.start(),)
                     clutter |= name in CLUTTER_ELEMENTS and not (name == "header" and article)
-                    around.append((name, clutter, article))
+                    around.append((name, clutter, article, marks))
             close()
     add(html[at:])
     close()
+    weigh_names(found)
     return found
 
 
@@ -132,7 +164,7 @@ def stop_share(text: str) -> float:
 def classify(found: list[Block]) -> None:
     """Set ``good`` on every block."""
     for block in found:
-        stops = 0.0 if block.clutter else stop_share(block.text)
+        stops = 0.0 if block.clutter else block.stops
         if block.clutter or block.linked > LINKED * len(block.text) and (not block.article or stops < PROSE):
             block.good = False
         elif len(block.text) >= SHORT and stops >= PROSE:

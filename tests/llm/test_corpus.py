@@ -219,6 +219,13 @@ def test_main_text_of_odd_pages():
     assert main_text("<div><p>" + "<b>x" * 5000) == "x" * 5000
 
 
+@pytest.mark.parametrize("name", ["class='content has-sidebar'", "id=page-with-comments", "class=no-menu", "class='widget'"])
+def test_main_text_within_misleading_names(name):
+    body = "the river and the stone in the morning light of the market is what it was for us. " * 4
+    page = f"<body><nav>Home</nav><div {name}><p>{body}</p><div class=comments><p>{body[:83]}</p></div></div></body>"
+    assert main_text(page) == body.strip()
+
+
 def test_languages_are_told_apart(spark):
     rng = random.Random(5)
     rows = [(i, prose(rng, 30, (ENGLISH, GERMAN)[i % 2]), ("en", "de")[i % 2], "s", 0) for i in range(200)]
