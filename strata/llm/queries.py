@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.filter_overlap import audit_filters
 from strata.llm.language_id import identify_language, train_from
+from strata.llm.licenses import TEMPLATES, license_words, scan_licenses
 from strata.llm.line_dedup import remove_boilerplate
 from strata.llm.main_text import extract_main_text
 from strata.llm.mixing import count_words, mix_sources
@@ -16,6 +18,9 @@ from strata.llm.quality_rules import quality_verdicts
 from strata.llm.secrets import find_secrets, train_on
 from strata.llm.shared import saved
 
+#: Phrases whose places are counted by themselves.
+COUNTED_PHRASES = ("mit license", "apache license", "general public license")
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -97,3 +102,26 @@ def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of each document."""
     return link_near_duplicates(read_table(spark, folder, "documents"))
+
+
+def label_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licenses that each document names or grants, and where three common names stand."""
+    scanned = scan_licenses(read_table(spark, folder, "documents").select("doc_id", "text"))
+    counted = [i for i, (_, wording) in enumerate(TEMPLATES) if wording in COUNTED_PHRASES]
+    labels = lambda spans: F.array_join(F.array_sort(F.array_distinct(spans["label"])), ",")
+    found = F.filter("licenses", lambda s: s["template"].isin(counted))
+    return scanned.withColumn("base", found).select(
+        "doc_id",
+        F.size(license_words(F.col("text"))).cast("bigint").alias("n_words"),
+        F.size("base").cast("bigint").alias("n_base"),
+        F.array_min(F.col("base")["start"]).alias("first_word"),
+        F.array_max(F.col("base")["start"]).alias("last_word"),
+        labels(F.col("base")).alias("base_labels"),
+        labels(F.col("licenses")).alias("labels"),
+        F.coalesce(F.array_max(F.col("licenses")["likeness"]), F.lit(0.0)).alias("score"),
+    )
+
+
+def audit_document_filters(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from each source, in every order."""
+    return audit_filters(f"{folder}/documents.parquet", read_table(spark, folder, "labels"))
