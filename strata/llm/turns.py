@@ -209,52 +209,50 @@ def _per_conversation(ordered: DataFrame, use: Callable[[str, Iterator[tuple]],
 REPAIRED = "conv_id long, place long, role string, text string, edit string"
 
 
-def repair_turns(turns: DataFrame, plans: DataFrame) -> DataFrame:
-    """The repaired conversations, a row per turn: ``conv_id``, ``place`` from 0, ``role``, ``text`` and ``edit``.
-
-    ``plans`` is the result of ``plan_repairs`` for the same rows.  Each partition has its
-    conversations in order.  NULL roles and texts come out empty.
-    """
+def _with_plans(turns: DataFrame, plans: DataFrame) -> DataFrame:
+    """Each conversation's audit, followed by its rows in order."""
     heads = plans.select("conv_id", F.lit(0).alias("part"), "audit")
     both = _prepared(turns).withColumn("part", F.lit(1)).unionByName(heads, allowMissingColumns=True)
-    ordered = _in_order(both, "part").select("conv_id", "role", "text", "audit")
+    return _in_order(both, "part").select("conv_id", "role", "text", "audit")
 
-    def repair(conv_id: str, rows: Iterator[tuple]) -> Iterator[tuple]:
-        audit = next(rows)[3]
-        place, state = 0, START
-        for edit in audit:
-            role, text = next(rows)[1:3] if edit != "I" else ("", "")
-            if edit == "D":
-                continue
-            state = SYSTEM if edit == "K" and role[0] == "s" else NEXT[state]
-            yield conv_id, place, role if edit == "K" else ROLES[state], text, edit
-            place += 1
 
-    return _per_conversation(ordered, repair, REPAIRED)
+def _repair(conv_id: str, rows: Iterator[tuple]) -> Iterator[tuple]:
+    audit = next(rows)[3]
+    place, state = 0, START
+    for edit in audit:
+        role, text = next(rows)[1:3] if edit != "I" else ("", "")
+        if edit == "D":
+            continue
+        state = SYSTEM if edit == "K" and role[0] == "s" else NEXT[state]
+        yield conv_id, place, role if edit == "K" else ROLES[state], text, edit
+        place += 1
 
 
-def conversation_hashes(repaired: DataFrame) -> DataFrame:
-    """The SHA-256 of each conversation, its turns written ``role:text`` and joined by line feeds.
+def repair_turns(turns: DataFrame, plans: DataFrame) -> DataFrame:
+    """The repaired conversations, a row per turn: ``conv_id``, ``place`` from 0, ``role``, ``text`` and ``edit``.
 
-    Takes the result of ``repair_turns`` as it is, in order.
+    ``plans`` is the result of ``plan_repairs`` for the same rows.
     """
+    return _per_conversation(_with_plans(turns, plans), _repair, REPAIRED)
+
+
+def conversation_hashes(turns: DataFrame, plans: DataFrame) -> DataFrame:
+    """The SHA-256 of each repaired conversation, its turns written ``role:text`` and joined by line feeds."""
 
     def digest(conv_id: str, rows: Iterator[tuple]) -> Iterator[tuple]:
         total, between = sha256(), ""
-        for _, role, text in rows:
+        for _, _, role, text, _ in _repair(conv_id, rows):
             total.update(f"{between}{role}:{text}".encode("utf-8", "surrogatepass"))
             between = "\n"
         yield conv_id, total.hexdigest()
 
-    named = F.coalesce(F.col("conv_id").cast("string"), F.lit(""))
-    return _per_conversation(repaired.select(named, "role", "text"), digest, "conv_id long, sha256 string")
+    return _per_conversation(_with_plans(turns, plans), digest, "conv_id long, sha256 string")
 
 
 def audit_conversations(turns: DataFrame) -> DataFrame:
     """The plans of all conversations with ``repaired_sha256``, the hash of what the repair gives."""
     plans = plan_repairs(turns)
-    hashes = conversation_hashes(repair_turns(turns, plans)).withColumnRenamed("conv_id", "of")
-    nothing = sha256().hexdigest()
-    return plans.join(hashes, F.col("conv_id").eqNullSafe(F.col("of")), "left").select(
-        *plans.columns, F.coalesce("sha256", F.lit(nothing)).alias("repaired_sha256")
+    hashes = conversation_hashes(turns, plans).withColumnRenamed("conv_id", "of")
+    return plans.join(hashes, F.col("conv_id").eqNullSafe(F.col("of"))).select(
+        *plans.columns, F.col("sha256").alias("repaired_sha256")
     )
