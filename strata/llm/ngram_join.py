@@ -22,12 +22,12 @@ aren't compared again: a thousand near copies take about a thousand searches.
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from hashlib import blake2b
 from heapq import merge
 from itertools import groupby
-from math import log2
+from math import log, log2
 
 import numpy as np
 import pandas as pd
@@ -45,7 +45,9 @@ COUNTED_AT_ONCE = 2_000_000
 #: Sets that a task searches at once; of a larger group it gets two blocks of this size.
 BLOCK = 4000
 #: How a step of the heap compares in cost with a step of a binary search.
-MERGE_COST = 0.05
+MERGE_COST = 0.0005
+#: Sizes in one band of the index differ by this factor at most.
+BAND = 1.06
 
 _RNG = np.random.default_rng(20)
 _CODES = _RNG.integers(0, 2**64, 256, dtype="uint64")
@@ -280,34 +282,58 @@ def divide_skip(lists: list[list[int]], needed: int) -> Iterator[tuple[int, int]
             yield member, found
 
 
+class Index:
+    """Inverted lists of sets that are added by ascending number, kept apart by size.
+
+    The closer in size two sets are, the more they must share.  With sizes in narrow
+    bands, the search asks for nearly as much as a link needs, and finds little else.
+    """
+
+    def __init__(self, sizes: list[int], shared: list[list[int]], percent: int):
+        self.sizes, self.shared, self.percent = sizes, shared, percent
+        self.bands: dict[int, tuple[list[int], defaultdict[int, list[int]]]] = {}
+
+    def add(self, x: int) -> None:
+        least, lists = self.bands.setdefault(int(log(self.sizes[x], BAND)), ([self.sizes[x]], defaultdict(list)))
+        least[0] = min(least[0], self.sizes[x])
+        for s in self.shared[x]:
+            lists[s].append(x)
+
+    def partners(self, x: int) -> Iterator[int]:
+        size, percent = self.sizes[x], self.percent
+        smallest = least_shared(size, percent)
+        for band in range(int(log(smallest, BAND)), int(log(100 * size / percent, BAND)) + 1):
+            if band in self.bands:
+                (least,), lists = self.bands[band]
+                needed = -(-percent * (size + max(least, smallest)) // (100 + percent))
+                for y, both in divide_skip([lists[s] for s in self.shared[x] if s in lists], needed):
+                    if x != y and 100 * both >= percent * (size + self.sizes[y] - both):
+                        yield y
+
+
 def link_sets(sizes: list[int], shared: list[list[int]], percent: int = PERCENT) -> Links:
     """All links between sets, by their full ``sizes`` and the shingles that each shares with others."""
     links = Links(len(sizes))
-
-    def search(x: int, index: dict[int, list[int]]) -> None:
-        lists = [index[s] for s in shared[x] if s in index]
-        for y, both in divide_skip(lists, least_shared(sizes[x], percent)):
-            if x != y and 100 * both >= percent * (sizes[x] + sizes[y] - both):
-                links.join(x, y)
-
-    # Each set is first compared with those that had no link when their turn came.
-    leaders: defaultdict[int, list[int]] = defaultdict(list)
+    # Each set is first compared with those that had no link when their turn came, the leaders.
+    leaders, leading = Index(sizes, shared, percent), []
     for x in range(len(sizes)):
-        search(x, leaders)
-        if links.root(x) == x:
-            for s in shared[x]:
-                leaders[s].append(x)
+        for y in leaders.partners(x):
+            links.join(x, y)
+        leading.append(links.root(x) == x)
+        if leading[x]:
+            leaders.add(x)
     # What is still apart: of two such sets, one at least lies outside the largest tree.
+    # Two leaders have met already.
     roots = [links.root(x) for x in range(len(sizes))]
-    largest = max(set(roots), key=roots.count)
-    rest: defaultdict[int, list[int]] = defaultdict(list)
+    largest = Counter(roots).most_common(1)[0][0]
+    outside = {led: Index(sizes, shared, percent) for led in (True, False)}
     for x, root in enumerate(roots):
         if root != largest:
-            for s in shared[x]:
-                rest[s].append(x)
-    if rest:
-        for x in range(len(sizes)):
-            search(x, rest)
+            outside[leading[x]].add(x)
+    for x in range(len(sizes)):
+        for led in (False,) if leading[x] else (False, True):
+            for y in outside[led].partners(x):
+                links.join(x, y)
     return links
 
 

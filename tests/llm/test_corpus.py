@@ -299,3 +299,14 @@ def test_fingerprints_tell_repeats_apart(spark):
     two, three, again = (r[0] for r in spark.createDataFrame(rows, "text string").select(signature(F.col("text"))).collect())
     assert three == again and two != three
     assert len(set(two) & set(three)) >= 10
+
+
+def test_pipeline_drops_copies_only(spark):
+    """Ids say nothing about which rows are copies: they may be repeated or missing."""
+    rng = random.Random(12)
+    a, b, c = (prose(rng, 60, PROSE) for _ in range(3))
+    rows = [(1, a), (5, a), (5, b), (5, b), (None, a), (None, c), (7, c + " added"), (8, ""), (8, ""), (9, None)]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t or "")) for i, t in rows], SCHEMA)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    texts = sorted((r["text"] or "").removesuffix(" added") for r in kept.collect())
+    assert kept.columns == docs.columns and texts == sorted([a, b, c, "", ""])
