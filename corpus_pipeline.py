@@ -16,7 +16,7 @@ from strata.llm.mixing import mixed_documents
 from strata.llm.ngram_join import link_near_duplicates
 from strata.llm.packing import pack_best_fit, tokenize_documents
 from strata.llm.quality_rules import keep_good_documents
-from strata.llm.shared import SPACES, broadcast_below, saved, shared_folder
+from strata.llm.shared import SPACES, broadcast_below, row_hash, saved, shared_folder, unused_name
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,9 +36,23 @@ def cut_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least doc_id of each group of near duplicates."""
-    copies = link_near_duplicates(docs).filter("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(broadcast_below(saved(copies)), "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group of near duplicates, and one of several equal rows.
+
+    Rows are told apart by a hash of the whole row, so it does no harm if doc_id is NULL
+    or repeated: different texts both stay.
+    """
+    row = unused_name(docs, "row_hash")
+    marked = docs.withColumn(row, row_hash(docs))
+    links = saved(link_near_duplicates(marked.select(F.col(row).alias("doc_id"), "text")))
+    copies = links.filter("component_id <> doc_id").select(F.col("doc_id").alias(row)).distinct()
+    repeated = saved(
+        links.filter("component_id = doc_id").groupBy(F.col("doc_id").alias(row)).count().filter("count > 1").select(row)
+    )
+    kept = marked.join(broadcast_below(saved(copies)), row, "left_anti")
+    if not repeated.isEmpty():
+        repeated = broadcast_below(repeated)
+        kept = kept.join(repeated, row, "left_anti").unionByName(kept.join(repeated, row, "left_semi").dropDuplicates([row, "text"]))
+    return kept.select(docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
