@@ -77,7 +77,8 @@ EVENT_COLUMNS = [f.name for f in EVENT_SCHEMA.fields]
 # is never missing; Parquet stores every column as nullable, so the audit's
 # NULL check on event_id is what enforces it on stored data.
 
-QUARANTINE_COLUMNS = ["message_id", "publish_time", "data", "reason"]
+QUARANTINE_SCHEMA = StructType([*MESSAGE_SCHEMA.fields[:3], StructField("reason", StringType(), True)])
+QUARANTINE_COLUMNS = QUARANTINE_SCHEMA.names
 
 # Typed keys: name -> (conversion kind).  Everything else is kept as given.
 TYPED_KEYS = {
@@ -104,9 +105,10 @@ def _convert(text: Column, kind: str) -> Column:
     return F.when(t.rlike(ISO_WITH_OFFSET), t.try_cast("timestamp"))
 
 
-def decode(messages: DataFrame, now: Column | None = None) -> DataFrame:
+def decode(messages: DataFrame, now: Column | None = None, decimal_commas: bool = False) -> DataFrame:
     """Every delivery with its decoded event columns and ``reason``: NULL when
     accepted, else why it is rejected.  Other message columns pass through.
+    With ``decimal_commas``, each comma in a decimal number is read as a point.
 
     One ``select`` whose later columns refer to earlier ones by alias: Spark
     plans those as stacked projections, so the body is parsed once and each
@@ -143,7 +145,10 @@ def decode(messages: DataFrame, now: Column | None = None) -> DataFrame:
         *[_text(F.col("_v"), k).alias(f"_t_{k}") for k in TYPED_KEYS],
         _text(F.col("_v"), "event_id").alias("_event_id"),
         F.variant_get(F.col("_v"), "$.fonte", "variant").alias("_fonte"),
-        *[_convert(F.col(f"_t_{k}"), kind).alias(f"_c_{k}") for k, kind in TYPED_KEYS.items()],
+        *[
+            _convert(F.translate(f"_t_{k}", ",", ".") if decimal_commas and kind == "double" else F.col(f"_t_{k}"), kind).alias(f"_c_{k}")
+            for k, kind in TYPED_KEYS.items()
+        ],
         reason.alias("reason"),
         F.when(payload_id.isNotNull() & (payload_id != F.lit("")), payload_id).otherwise(F.col("message_id")).alias("event_id"),
         _text(F.col("_v"), "event_type").alias("event_type"),
