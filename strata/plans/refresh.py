@@ -64,7 +64,7 @@ def landing_sources(
     return [
         Source(
             name, paths.get(name, f"{landing.rstrip('/')}/{name}"), encoding, delimiter,
-            positional=name.startswith("metas_"), schema=schemas.get(name), multiline=True,
+            positional=name.startswith("metas_"), schema=schemas.get(name),
         )
         for name, (encoding, delimiter) in LANDING_FORMATS.items()
     ]
