@@ -14,6 +14,8 @@ from strata.functions.expressions import col, round_to
 
 # Wide decimal that holds all digits of a double below 10**15 or so; its sums don't depend on their order.
 EXACT_SUM_TYPE = "decimal(38,15)"
+# Factors that bring very small and very large values into that range.
+SMALL, LARGE = 1e20, 1e-20
 
 
 def row_count() -> Column:
@@ -52,9 +54,21 @@ def flag_share(c: str | Column, digits: int = 4) -> Column:
 def mean(c: str | Column, digits: int | None = 2) -> Column:
     """Unweighted mean of the non-NULL values, NULL if none.
 
-    The sum is taken as a wide decimal so the rounded result does not depend on
-    the order in which partitions are combined.
+    Sums are taken as wide decimals, so the result does not depend on the order in
+    which partitions are combined.  Values below 1e-5 and from 1e15 on are summed
+    apart, scaled; those beyond 1e35, infinite or not a number are added as doubles.
     """
-    s = F.sum(col(c).cast(EXACT_SUM_TYPE)).cast("double")
+    x = col(c).cast("double")
+    size = F.abs(x)
+    exact = lambda which, factor: F.coalesce(
+        F.sum(F.when(which, (x * factor).try_cast(EXACT_SUM_TYPE))).cast("double") / factor, F.lit(0.0)
+    )
+    plain = F.sum(F.when((size < 1e15) & ((size >= 1e-5) | (size == 0)), col(c).try_cast(EXACT_SUM_TYPE))).cast("double")
+    s = (
+        F.coalesce(plain, F.lit(0.0))
+        + exact((size < 1e-5) & (size > 0), SMALL)
+        + exact((size >= 1e15) & (size < 1e35), LARGE)
+        + F.coalesce(F.sum(F.when(size >= 1e35, x)), F.lit(0.0))
+    )
     m = F.try_divide(s, F.count(col(c)).cast("double"))
     return m if digits is None else round_to(m, digits)

@@ -43,3 +43,16 @@ def test_delta_reached_ratio_percent(spark):
 def test_label_like_matches_accents_and_case(spark):
     got = _eval(spark, lambda c: X.label_like(c, "%P%BLICA%"), ["Pública", "PUBLICA", "NÃO PÚBLICA", "ESTADUAL", None])
     assert got == [True, True, True, False, None]
+
+
+def test_mean_takes_any_double_in_any_order(spark):
+    from itertools import permutations
+
+    from strata.functions.measures import mean
+
+    for values, wanted in (([1e30, 1.0, None, -1e30], 1 / 3), ([1e-20, 3e-20], 2e-20), ([0.1, 0.2, 0.3], 0.2), ([1e300], 1e300), ([None], None)):
+        found = {
+            spark.createDataFrame([(v,) for v in order], "x double").agg(mean("x", None)).first()[0]
+            for order in list(permutations(values))[:4]
+        }
+        assert len(found) == 1 and (found == {None} if wanted is None else abs(found.pop() / wanted - 1) < 1e-12)
