@@ -250,6 +250,11 @@ def summarize_school_resources(spark: SparkSession, source_dir: str) -> DataFram
     return R.school_resources_by_state_network(Workspace(spark, source_dir, stored=False).silver("censo_escola"))
 
 
+def benchmark_school_staffing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pupils per class and per teacher of every school beside comparable schools."""
+    return R.school_staffing_benchmark(Workspace(spark, source_dir, stored=False).silver("censo_escola"))
+
+
 def rank_pupils_short_of_target(spark: SparkSession, source_dir: str) -> DataFrame:
     """Municipalities by how many more pupils must become literate to reach the 2025 target."""
     ws = Workspace(spark, source_dir, stored=False)

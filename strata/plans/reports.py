@@ -140,6 +140,35 @@ def school_resources_by_state_network(schools_silver: DataFrame) -> DataFrame:
     )
 
 
+def school_staffing_benchmark(schools_silver: DataFrame) -> DataFrame:
+    """Each school's early-years pupils per class and per teacher beside schools of the
+    same state, network and location: their number, both exact medians, and the percent
+    of them with strictly fewer pupils per class.
+
+    A school listed more than once counts by its line with most pupils, then classes,
+    then teachers.  Ranks come from the distinct ratios of a group, not from its rows."""
+    group, measures = ["co_uf", "tp_dependencia", "tp_localizacao"], ["qt_mat_fund_ai", "qt_tur_fund_ai", "qt_doc_fund_ai"]
+    pupils, classes, teachers = (F.col("line")[m].cast("double") for m in measures)
+    schools = (
+        schools_silver.where(reduce(operator.and_, (F.col(m) > 0 for m in measures)))
+        .groupBy(*group, "co_entidade")
+        .agg(F.max(F.struct(*measures)).alias("line"))
+        .select(*group, "co_entidade", (pupils / classes).alias("pupils_per_class"), (pupils / teachers).alias("pupils_per_teacher"))
+    )
+    groups = schools.groupBy(*group).agg(
+        F.count(F.lit(1)).alias("n_schools"),
+        F.percentile("pupils_per_class", F.lit(0.5)).alias("median_per_class"),
+        F.percentile("pupils_per_teacher", F.lit(0.5)).alias("median_per_teacher"),
+    )
+    earlier = Window.partitionBy(*group).orderBy("pupils_per_class").rowsBetween(Window.unboundedPreceding, -1)
+    levels = schools.groupBy(*group, "pupils_per_class").agg(F.count(F.lit(1)).alias("n"))
+    below = levels.select(*group, "pupils_per_class", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("n_less_full"))
+    return schools.join(groups, group).join(below, [*group, "pupils_per_class"]).select(
+        *group, "co_entidade", "pupils_per_class", "pupils_per_teacher", "n_schools", "median_per_class", "median_per_teacher",
+        (100.0 * F.col("n_less_full") / F.col("n_schools")).alias("pct_less_full"),
+    )
+
+
 def second_grade_pupils(schools_silver: DataFrame, dependencies: tuple[int, ...]) -> DataFrame:
     """Second-grade pupils per municipality in schools of the given dependencies.
 
