@@ -20,13 +20,16 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|title|template|noscript|textarea|svg|iframe|select|button)\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>"
-    r"|<[!?/][^>]*>|<[a-z/!?][^<>]*\Z",
-    re.S | re.I,
-)
+#: Where markup may begin: a comment, a declaration, or a tag with its name.
+MARKUP = re.compile(r"<(?:(!--)|[!?]|(/?)([a-z][a-z0-9:-]*)|/)", re.I)
+TAG_MARK = re.compile("['\">]")
+#: Elements whose content is no text of the page.
+SKIPPED = {
+    name: re.compile(rf"</{name}\s*>", re.I)
+    for name in "script style title template noscript textarea svg iframe select button".split()
+}
+#: A decimal character reference of any length; eight digits are beyond all characters already.
+DECIMAL = re.compile(r"&#0*(\d{1,8})\d*")
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 
 BLOCKS = set(
@@ -71,7 +74,7 @@ class Block:
 
     clutter: bool
     article: int
-    marks: tuple[int, ...] = ()  # the elements around it whose names mark clutter
+    mark: int = 0  # the innermost element around it whose name marks clutter, 0 for none
     parts: list[str] = field(default_factory=list)
     linked: int = 0
     text: str = ""
@@ -82,77 +85,165 @@ class Block:
         return stop_share(self.text)
 
 
-def weigh_names(found: list[Block]) -> None:
+@dataclass
+class Tag:
+    """A piece of markup; ``name`` is '' for comments, declarations and skipped elements."""
+
+    start: int
+    end: int
+    name: str = ""
+    closing: bool = False
+    attributes: str = ""
+
+
+class _Finder:
+    """The next place of a pattern at or behind a position, for positions that only grow."""
+
+    def __init__(self, pattern: re.Pattern, html: str):
+        self.pattern, self.html, self.at = pattern, html, -1
+
+    def next(self, position: int) -> int:
+        """The place, or the length of the page if there is none."""
+        if self.at < position:
+            found = self.pattern.search(self.html, position)
+            self.at = found.start() if found else len(self.html)
+        return self.at
+
+
+def tags(html: str) -> Iterator[Tag]:
+    """The page's markup, in order.
+
+    A tag ends at the first ``>`` outside quotes; if its quotes don't close, at the first
+    ``>`` at all.  Behind the last ``>`` only a tag that the page's end cuts off is markup.
+    No malformed page is read more than a few times: quotes from which no end was found
+    are remembered, and so is the place of the next ``>``.
+    """
+    size = len(html)
+    marks, closers = _Finder(TAG_MARK, html), _Finder(re.compile(">"), html)
+    endless: set[int] = set()
+
+    def tag_end(at: int) -> int:
+        """The place of the tag's ``>``, or the page's length."""
+        tried, mark = [], marks.next(at)
+        while mark < size and html[mark] != ">":
+            behind = -1 if mark in endless else html.find(html[mark], mark + 1)
+            tried.append(mark)
+            if behind < 0:
+                break
+            found = TAG_MARK.search(html, behind + 1)
+            mark = found.start() if found else size
+        else:
+            if mark < size:
+                return mark
+        endless.update(tried)
+        return closers.next(at)
+
+    at = 0
+    while found := MARKUP.search(html, at):
+        start, at = found.span()
+        name = (found[3] or "").lower()
+        if found[1]:
+            end = html.find("-->", at)
+            at = size if end < 0 else end + 3
+            yield Tag(start, at)
+            continue
+        end = closers.next(at)
+        if name and end < size:
+            end = tag_end(at)
+        if end == size:
+            if html.find("<", at) < 0:
+                yield Tag(start, size)
+                return
+            continue
+        inside, at = html[at:end], end + 1
+        if name in SKIPPED and not found[2]:
+            closing = SKIPPED[name].search(html, at)
+            at = closing.end() if closing else size
+            name = ""
+        yield Tag(start, at, name, bool(found[2]), inside)
+
+
+def weigh_names(found: list[Block], outer: list[int]) -> None:
     """Mark blocks as clutter by the names around them, unless the named element holds most of the prose.
 
-    Prose is compared within an article, or on the whole page if it has none.
+    ``outer`` has for each named element the one around it.  That one holds no less prose, so
+    the innermost decides.  Prose is compared within an article, or on the whole page if it has none.
     """
-    if not any(b.marks for b in found):
+    if len(outer) == 1:
         return
     articles = any(b.article for b in found)
     long = [b for b in found if not b.clutter and bool(b.article) == articles and len(b.text) >= SHORT and b.linked <= LINKED * len(b.text)]
     prose = [b for b in long if b.stops >= PROSE] or [b for b in long if len(b.text) >= 3 * SHORT]
-    whole, held = Counter(), Counter()
+    whole, held = Counter(), [0] * len(outer)
     for block in prose:
         whole[block.article] += len(block.text)
-        for mark in block.marks:
-            held[block.article, mark] += len(block.text)
+        held[block.mark] += len(block.text)
+    for mark in range(len(outer) - 1, 0, -1):
+        held[outer[mark]] += held[mark]
     for block in found:
-        block.clutter |= any(held[block.article, mark] <= MOST * whole[block.article] for mark in block.marks)
+        block.clutter |= block.mark > 0 and held[block.mark] <= MOST * whole[block.article]
 
 
 def blocks(html: str) -> list[Block]:
     """The page's non-empty blocks, in order, with white space and character references resolved."""
     found: list[Block] = []
-    around: list[tuple[str, bool, int, tuple[int, ...]]] = []  # element, clutter, number of its article, marks
+    around: list[tuple[str, bool, int, int]] = []  # element, clutter, number of its article, mark
+    opened: Counter[str] = Counter()  # elements in ``around``
+    outer = [0]
     articles = links = at = 0
     current = Block(False, 0)
 
     def close() -> None:
         nonlocal current
-        current.text = " ".join(unescape("".join(current.parts)).split())
+        text = "".join(current.parts)
+        current.text = " ".join(unescape(DECIMAL.sub(r"&#\1", text)).split())
         if current.text:
             found.append(current)
-        _, clutter, article, marks = around[-1] if around else ("", False, 0, ())
-        current = Block(clutter, article, marks)
+        _, clutter, article, mark = around[-1] if around else ("", False, 0, 0)
+        current = Block(clutter, article, mark)
+
+    def leave() -> str:
+        name = around.pop()[0]
+        opened[name] -= 1
+        return name
 
     def add(text: str) -> None:
         if text:
             current.parts.append(text)
             current.linked += len(text) * (links > 0)
 
-    for tag in MARKUP.finditer(html):
-        add(html[at : tag.start()])
-        at = tag.end()
-        name = (tag[3] or "").lower()
+    for tag in tags(html):
+        add(html[at : tag.start])
+        at, name = tag.end, tag.name
         if name == "a":
-            links = 0 if tag[2] else 1
+            links = 0 if tag.closing else 1
         elif name in ("br", "img", "wbr", "input"):
             add(" " * (name != "wbr"))
         elif name in BLOCKS:
             links = 0
-            if tag[2]:
-                if any(name == x[0] for x in around):
-                    while around.pop()[0] != name:
-                        pass
+            if tag.closing:
+                while opened[name] and leave() != name:
+                    pass
             else:
                 while around and around[-1][0] in OPEN_ENDED and (around[-1][0] == "p" or around[-1][0] == name):
-                    around.pop()
-                _, clutter, article, marks = around[-1] if around else ("", False, 0, ())
-                named = {x for m in NAMES.finditer(tag[4]) for x in re.split(r"[^a-z]+", LAYOUT.sub("", m[1].lower()))}
+                    leave()
+                _, clutter, article, mark = around[-1] if around else ("", False, 0, 0)
+                named = {x for m in NAMES.finditer(tag.attributes) for x in re.split(r"[^a-z]+", LAYOUT.sub("", m[1].lower()))}
                 if name in ("article", "main") and not article:
                     articles += 1
                     article = articles
-                    clutter, marks = False, ()
+                    clutter, mark = False, 0
                 if name != "hr":
                     if named & CLUTTER_NAMES and name not in ("body", "html", "main"):
-                        marks += (tag.start(),)
+                        outer.append(mark)
+                        mark = len(outer) - 1
                     clutter |= name in CLUTTER_ELEMENTS and not (name == "header" and article)
-                    around.append((name, clutter, article, marks))
+                    around.append((name, clutter, article, mark))
+                    opened[name] += 1
             close()
     add(html[at:])
     close()
-    weigh_names(found)
+    weigh_names(found, outer)
     return found
 
 
