@@ -22,6 +22,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.llm.shared import in_lowest_share, saved
+
 BUCKETS = 1 << 16
 DIMENSIONS = 16
 LETTER = re.compile(r"[^\W\d_]")
@@ -111,15 +113,21 @@ def train(texts: list[str], labels: list[str], epochs: int = 12, rate: float = 8
 
 
 def train_from(labelled: DataFrame, text: str = "text", language: str = "lang", per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel:
-    """Fit on at most ``per_language`` texts of each language, drawn by a hash of the text.
+    """Fit on at most ``per_language`` different texts of each language, drawn by a hash of the text.
 
-    Rows without text or language are left out.
+    Of more than ``LANGUAGES`` languages the most frequent are learned.  Rows without text
+    or language are left out.  Texts are counted first, so that only about twice as many as
+    needed leave their tasks, however large the table is.
     """
-    usable = labelled.select(F.col(text).alias("text"), F.col(language).alias("language")).dropna()
-    order = Window.partitionBy("language").orderBy(F.xxhash64("text"), "text")
+    usable = labelled.select(F.col(text).alias("text"), F.col(language).alias("language")).dropna().withColumn("draw", F.xxhash64("text"))
+    counts = usable.groupBy("language").agg(F.approx_count_distinct("draw").alias("texts"))
+    frequent = saved(counts.orderBy(F.desc("texts"), "language").limit(LANGUAGES))
+    few = usable.join(F.broadcast(frequent), "language").filter(in_lowest_share(F.col("draw"), F.least(F.lit(1.0), 2 * per_language / F.col("texts"))))
+    order = Window.partitionBy("language").orderBy("draw", "text")
     drawn = (
-        usable.withColumn("draw", F.row_number().over(order)).filter(F.col("draw") <= per_language)
-        .orderBy("draw", "language").limit(per_language * LANGUAGES).toPandas()
+        few.select("language", "draw", "text").distinct()
+        .withColumn("place", F.row_number().over(order)).filter(F.col("place") <= per_language)
+        .orderBy("draw", "language").toPandas()
     )
     return train(drawn["text"].tolist(), drawn["language"].tolist())
 
@@ -127,7 +135,7 @@ def train_from(labelled: DataFrame, text: str = "text", language: str = "lang",
 def identify_language(documents: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """Add ``lang_pred``, ``score`` (0 to 1) and ``rejected``; only the text is looked at.
 
-    Columns already called so are replaced.
+    A text that is NULL or has no letter is ``und``, scores 0 and is rejected.  Columns already called so are replaced.
     """
 
     def label(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:

@@ -55,6 +55,11 @@ def broadcast_below(df: DataFrame, rows: int = 200_000) -> DataFrame:
     return F.broadcast(df) if df.count() <= rows else df
 
 
+def in_lowest_share(hashed: Column, share: Column) -> Column:
+    """Whether a 64-bit hash lies in the lowest ``share`` (0 to 1) of all values."""
+    return hashed.cast("double") <= (2 * share - 1) * float(1 << 63)
+
+
 def row_hash(df: DataFrame) -> Column:
     """A hash of the whole row, but for columns that hold maps, which have no hash."""
     return F.xxhash64(*(f.name for f in df.schema.fields if "map<" not in f.dataType.simpleString()))
