@@ -1,12 +1,11 @@
 """Mixing the sources of a corpus to target weights.
 
-Each source is a shuffled stream of documents that the mix walks along until it
-has taken the source's target, starting over when the stream ends.  The streams
-are laid out in blocks of equally many words.  A van der Corput sequence, which
-fills the unit interval evenly at every length, runs through the cumulative
-weights of the sources: its n-th point names the source whose next block goes to
-slot n.  Any stretch of the mix therefore holds the sources close to their
-weights.
+Each source is a shuffled stream of documents that starts over when it ends.  The
+streams are laid out in blocks of equally many words, as many as the source's target
+fills.  A van der Corput sequence, which fills the unit interval evenly at every
+length, runs through the cumulative numbers of blocks: its n-th point names the source
+whose next block goes to slot n.  The mix holds the documents of the blocks that have a
+slot, and any stretch of it holds the sources close to their weights.
 """
 
 from __future__ import annotations
@@ -19,12 +18,8 @@ from strata.llm.shared import SPACES, broadcast_below, saved, unused_name
 #: Weights that the sources take in turn, by code point order of their names, NULL last.
 WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
-#: Slots of the whole schedule; the table of slots never grows beyond this.
-SLOTS = 1 << 16
-#: Binary digits of a slot's number.
-DIGITS = 16
-#: Slots and sources meet in so many equal cells of the unit interval.
-CELLS = 64
+#: The words of all documents make at most so many blocks; each source may add one that isn't full.
+BLOCKS = 1 << 16
 #: A source's stream is cut by its leading hash bits into stretches, which are summed side by side.
 STRETCH_BITS = 10
 
@@ -64,62 +59,57 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_rep
     )
 
 
-def slot_schedule(targets: DataFrame, slots: int = SLOTS) -> DataFrame:
-    """``slot`` number for the ``slot_rank``-th block of each ``slot_source``.
+def slot_schedule(targets: DataFrame, block: int) -> DataFrame:
+    """``slot`` number for the ``slot_rank``-th block of each ``slot_source``, and its ``point``.
 
-    Slot n goes to the source in whose part of the unit interval point n lies:
-    the binary digits of n, mirrored at the point.
+    The unit interval is cut into cells, 2^d in all, and each source owns as many
+    neighbouring ones as it has blocks.  Point n of the sequence is n with its d binary
+    digits mirrored, so mirroring a cell's number gives the slot whose point falls into it.
+    Cells without an owner leave their slot numbers unused.
     """
     upto = Window.orderBy(F.col("mix_source").asc_nulls_last())
-    whole = F.nullif(F.sum("target").over(Window.partitionBy()), F.lit(0.0))
-    parts = targets.filter("target > 0").select(
-        F.col("mix_source").alias("slot_source"),
-        (F.coalesce(F.sum("target").over(upto.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0)) / whole).alias("lower"),
-        (F.sum("target").over(upto) / whole).alias("upper"),
-    )
-    cell = lambda bound: F.floor(F.col(bound) * CELLS)
-    points = targets.sparkSession.range(slots).select(
-        F.col("id").alias("slot"),
-        (F.conv(F.reverse(F.lpad(F.bin("id"), DIGITS, "0")), 2, 10).cast("double") / (1 << DIGITS)).alias("point"),
-    )
-    return (
-        points.withColumn("cell", cell("point"))
-        .join(parts.withColumn("cell", F.explode(F.sequence(cell("lower"), cell("upper")))), "cell")
-        .filter("lower <= point and point < upper")
-        .select(
-            "slot_source",
-            "slot",
-            (F.row_number().over(Window.partitionBy("slot_source").orderBy("slot")) - 1).cast("bigint").alias("slot_rank"),
-        )
+    parts = saved(
+        targets.withColumn("blocks", F.ceil(F.floor("target") / block))
+        .filter("blocks > 0")
+        .select("mix_source", "blocks", F.sum("blocks").over(upto).alias("upper"))
     )
+    digits = max(1, (parts.agg(F.max("upper")).first()[0] or 1).bit_length())
+    mirrored = F.conv(F.reverse(F.lpad(F.bin("cell"), digits, "0")), 2, 10).cast("bigint")
+    cells = parts.select(
+        F.col("mix_source").alias("slot_source"), F.explode(F.sequence(F.col("upper") - F.col("blocks"), F.col("upper") - 1)).alias("cell")
+    ).withColumn("slot", mirrored)
+    rank = F.row_number().over(Window.partitionBy("slot_source").orderBy("slot")) - 1
+    return cells.select("slot_source", "slot", (F.col("slot") / (1 << digits)).alias("point"), rank.cast("bigint").alias("slot_rank"))
 
 
-def mix_sources(documents: DataFrame, size: str, source: str = "source", seed: int = 17) -> DataFrame:
+def mix_sources(documents: DataFrame, size: str, source: str = "source", seed: int = 17, into: str = "mix") -> DataFrame:
     """One row for each time that the mix takes a document, whole or in part.
 
-    ``size`` names a column with each document's words.  Adds the struct ``mix``:
-    ``source_size``, ``target`` (words to take from the source), ``round`` (0 for the
-    first walk along the source's stream), ``taken`` (words taken from the document's
-    start in this round) and ``slot`` (where its block stands in the mix; NULL behind
-    the last slot).  A document that the mix leaves out, or without words, has one
-    row with ``taken`` 0.
+    ``size`` names a column with each document's words, NULL counting as 0.  Adds the struct ``into``:
+    ``source_size``, ``target`` (words to take from the source), ``document`` (the row's
+    number in its source's stream), ``round`` (0 for the first walk along the stream),
+    ``taken`` (words taken from the document's start in this round), ``slot`` (where its
+    block stands in the mix) and ``point`` (the same from 0 to 1).  A document that the mix
+    leaves out, or without words, has one row with ``taken`` 0 and no slot.
 
     The stream's order comes from hashes, so runs agree; rows equal in id and size
-    are interchangeable.  NULL is a source of its own.  An empty table stays empty.
+    are interchangeable, and each counts.  NULL is a source of its own.  An empty table
+    stays empty.
     """
     key, stretch, place = (unused_name(documents, n) for n in ("mix_key", "mix_stretch", "mix_place"))
     held = unused_name(documents, "mix_row")
     rows = documents.select(
-        F.struct("*").alias(held), F.col(source).alias("mix_source"), F.col(size).cast("bigint").alias("mix_size")
+        F.struct("*").alias(held), F.col(source).alias("mix_source"), F.coalesce(F.col(size).cast("bigint"), F.lit(0)).alias("mix_size")
     ).withColumn(key, F.xxhash64(F.lit(seed), f"{held}.doc_id", "mix_size"))
     rows = rows.withColumn(stretch, F.shiftright(key, 64 - STRETCH_BITS))
 
     stretches = saved(rows.groupBy("mix_source", stretch).agg(F.sum("mix_size").alias("words")))
     targets = saved(source_targets(stretches.groupBy("mix_source").agg(F.sum("words").alias("source_size"))))
-    block = max(1, (targets.agg(F.sum("source_size")).first()[0] or 0) // SLOTS)
-    slots = saved(slot_schedule(targets))
+    block = max(1, -(-(targets.agg(F.sum("source_size")).first()[0] or 0) // BLOCKS))
+    slots = saved(slot_schedule(targets, block))
 
-    earlier = Window.partitionBy("mix_source", stretch).rowsBetween(Window.unboundedPreceding, -1)
+    ordered = Window.partitionBy("mix_source", stretch).orderBy(key, f"{held}.doc_id", "mix_size")
+    earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
     before = stretches.select(
         F.col("mix_source").alias("at_source"),
         F.col(stretch).alias("at_stretch"),
@@ -134,7 +124,8 @@ def mix_sources(documents: DataFrame, size: str, source: str = "source", seed: i
         targets.withColumnRenamed("mix_source", "of_source"), F.col("at_source").eqNullSafe(F.col("of_source"))
     ).drop("of_source")
     placed = (
-        rows.withColumn(place, F.coalesce(F.sum("mix_size").over(earlier.orderBy(key, f"{held}.doc_id", "mix_size")), F.lit(0)))
+        rows.withColumn(place, F.coalesce(F.sum("mix_size").over(earlier), F.lit(0)))
+        .withColumn("document", (F.col(stretch) + (1 << STRETCH_BITS)) * (1 << 40) + F.row_number().over(ordered))
         .join(
             broadcast_below(saved(starts)),
             F.col("mix_source").eqNullSafe(F.col("at_source")) & (F.col(stretch) == F.col("at_stretch")),
@@ -142,27 +133,22 @@ def mix_sources(documents: DataFrame, size: str, source: str = "source", seed: i
         .withColumn(place, F.col(place) + F.col("start"))
     )
 
-    left = lambda turn: F.floor("target") - turn * F.col("source_size") - F.col(place)
-    turns = F.transform(
-        F.sequence(F.lit(0), F.lit(MAX_REPEATS - 1)),
-        lambda turn: F.struct(
-            turn.alias("round"), F.greatest(F.lit(0), F.least(left(turn), F.col("mix_size"))).cast("bigint").alias("taken")
-        ),
-    )
-    blocks = F.ceil(F.col("source_size") / block)
+    end = F.floor("target")
+    last_round = F.ceil((end - F.col(place)) / F.nullif(F.col("source_size"), F.lit(0))) - 1
+    position = F.col("round") * F.col("source_size") + F.col(place)
+    in_slot = F.col("mix_source").eqNullSafe(F.col("slot_source")) & (F.col("block") == F.col("slot_rank"))
+    taken = F.when(F.col("slot").isNotNull(), F.greatest(F.lit(0), F.least(end - F.col("position"), F.col("mix_size"))))
+    used = lambda name: F.when(F.col("taken") > 0, F.col(name)).alias(name)
     return (
-        placed.withColumn("turn", F.explode_outer(F.filter(turns, lambda turn: turn["taken"] > 0)))
-        .withColumn("rank", F.col("turn.round") * blocks + F.floor(F.col(place) / block))
-        .join(F.broadcast(slots), F.col("mix_source").eqNullSafe(F.col("slot_source")) & (F.col("rank") == F.col("slot_rank")), "left")
+        placed.withColumn("round", F.explode(F.sequence(F.lit(0), F.greatest(F.lit(0), F.coalesce(last_round, F.lit(0))).cast("int"))))
+        .withColumn("position", position)
+        .withColumn("block", F.floor(F.col("position") / block))
+        .join(broadcast_below(slots), in_slot, "left")
+        .withColumn("taken", F.coalesce(taken, F.lit(0)).cast("bigint"))
+        .filter("round = 0 OR taken > 0")
         .select(
-            *(F.col(held)[c].alias(c) for c in documents.columns if c.lower() != "mix"),
-            F.struct(
-                "source_size",
-                "target",
-                F.coalesce("turn.round", F.lit(0)).alias("round"),
-                F.coalesce("turn.taken", F.lit(0)).cast("bigint").alias("taken"),
-                "slot",
-            ).alias("mix"),
+            *(F.col(held)[c].alias(c) for c in documents.columns if c.lower() != into.lower()),
+            F.struct("source_size", "target", "document", "round", "taken", used("slot"), used("point")).alias(into),
         )
     )
 
@@ -176,13 +162,17 @@ def first_words(text: Column, count: Column) -> Column:
 def mixed_documents(documents: DataFrame, text: str = "text") -> DataFrame:
     """The mix as documents, with the columns of ``documents``.
 
-    A document comes once for each time it is taken.  Where a target ends inside a
-    document, its text ends there too, and a column ``n_chars`` is counted anew.
+    A document comes once for each time it is taken, and the rows stand in the order of
+    the mix, from file to file when written.  Where a target ends inside a document, its
+    text ends there too, and a column ``n_chars`` is counted anew.
     """
-    size = unused_name(documents, "size")
-    mixed = mix_sources(documents.withColumn(size, count_words(F.col(text))), size).filter("mix.taken > 0")
-    cut = F.col("mix.taken") < F.col(size)
-    whole = mixed.withColumn(text, F.when(cut, first_words(F.col(text), F.col("mix.taken"))).otherwise(F.col(text)))
+    size, mix = (unused_name(documents, n) for n in ("size", "mix"))
+    mixed = mix_sources(documents.withColumn(size, count_words(F.col(text))), size, into=mix).filter(F.col(mix)["taken"] > 0)
+    taken = F.col(mix)["taken"]
+    cut = taken < F.col(size)
+    whole = mixed.withColumn(text, F.when(cut, first_words(F.col(text), taken)).otherwise(F.col(text)))
     if "n_chars" in documents.columns:
         whole = whole.withColumn("n_chars", F.when(cut, F.char_length(text).cast("bigint")).otherwise(F.col("n_chars")))
-    return whole.select(documents.columns)
+    parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    in_order = whole.repartitionById(parts, F.floor(F.col(mix)["point"] * parts).cast("int")).sortWithinPartitions(F.col(mix)["slot"])
+    return in_order.select(documents.columns)

@@ -42,7 +42,7 @@ def mix_by_source_weights(spark: SparkSession, folder: str) -> DataFrame:
     sized = read_table(spark, folder, "documents").select("doc_id", "source", count_words(F.col("text")).alias("size"))
     mixed = mix_sources(sized, "size")
     return (
-        mixed.groupBy("doc_id", "size", "mix.source_size", "mix.target")
+        mixed.groupBy("doc_id", "size", "source", "mix.document", "mix.source_size", "mix.target")
         .agg(F.sum("mix.taken").alias("taken"), F.min("mix.slot").alias("first_slot"))
         .select("doc_id", "size", "source_size", "target", "taken", "first_slot")
     )
