@@ -111,6 +111,22 @@ def update_history(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def mark_crossings(updates: DataFrame) -> DataFrame:
+    """Counting updates of each municipality, with ``crossed`` where one changes whether its target is reached.
+
+    Of several updates with one event time the last published counts, then the one with the
+    greater message id.  The first update of a municipality crosses nothing."""
+    keys = ["co_municipio", "event_ts"]
+    last = F.max(F.struct("publish_time", "message_id", "event_id", "pc_alfabetizado", "meta_2025")).alias("last")
+    reached_now = F.col("pc_alfabetizado") >= F.col("meta_2025")
+    before = F.lag("reached").over(Window.partitionBy("co_municipio").orderBy("event_ts"))
+    return (
+        updates.groupBy(*keys).agg(last).select(*keys, "last.*")
+        .withColumn("reached", reached_now)
+        .withColumn("crossed", F.coalesce(F.col("reached") != before, F.lit(False)))
+    )
+
+
 def live_indicator(latest: DataFrame, municipal_gold: DataFrame) -> DataFrame:
     """The municipal Gold indicator with the latest streamed results and targets.
 

@@ -56,6 +56,26 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+class ChangeConflict(RuntimeError):
+    """Another job has changed the same tables in the meantime."""
+
+
+def create_whole(spark: SparkSession, path: str, content: str) -> None:
+    """Create a small file that readers see whole or not at all; raise ``ChangeConflict`` if it exists."""
+    fs, target = hadoop_path(spark, path)
+    _, draft = hadoop_path(spark, f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}")
+    out = fs.create(draft)
+    out.write(content.encode())
+    out.close()
+    jvm, gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    options = gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0)
+    try:
+        files.rename(fs.makeQualified(draft), fs.makeQualified(target), options)
+    except Exception as exc:
+        raise ChangeConflict(f"{path} was made by another job") from exc
+
+
 def _delete(spark: SparkSession, path: str) -> None:
     fs, p = hadoop_path(spark, path)
     fs.delete(p, True)
