@@ -25,6 +25,9 @@ DISTINCT_RSD = 0.02
 # Rank accuracy of approximate percentiles: rank error at most n / accuracy.
 PERCENTILE_ACCURACY = 1000
 
+# Proficiency from which a pupil counts as literate.
+LITERATE_SCORE = 743
+
 
 def target_trajectory_long(targets_silver: DataFrame) -> DataFrame:
     """One row per (target line, year, kind) with a non-NULL value."""
@@ -275,3 +278,28 @@ __all__ = [
     "school_facilities_by_state_location", "school_resources_by_state_network", "pupils_short_of_target", "state_result_reconciliation", "approx_distinct_schools_by_municipality",
     "approx_literacy_quantiles_by_state",
 ]
+
+
+def results_from_pupils(pupils: DataFrame) -> DataFrame:
+    """Municipal literacy results per network, rebuilt from the results of single pupils.
+
+    ``pupils`` has ``co_municipio``, ``tp_dependencia`` (of the school), ``co_entidade``,
+    ``nu_aluno`` (unique within a school) and ``vl_proficiencia``, NULL for absent pupils.
+    Networks are 2 state, 3 municipal and 5 all public schools.  A pupil delivered several
+    times counts once.  Pupils are told apart before they are counted per municipality, so
+    those of a large city spread over many tasks."""
+    own, public = F.col("tp_dependencia").cast("bigint"), F.lit(5).cast("bigint")
+    network = F.explode(F.when(own.isin(2, 3), F.array(own, public)).otherwise(F.array(public)))
+    row = ["co_municipio", "id_tipo_rede"]
+    once = (
+        pupils.select("co_municipio", network.alias("id_tipo_rede"), "co_entidade", "nu_aluno", "vl_proficiencia")
+        .groupBy(*row, "co_entidade", "nu_aluno")
+        .agg(F.max("vl_proficiencia").alias("score"))
+    )
+    tested = F.nullif(F.count("score"), F.lit(0))
+    return once.groupBy(*row).agg(
+        F.count(F.lit(1)).alias("n_pupils"),
+        F.count("score").alias("n_tested"),
+        (100.0 * F.count_if(F.col("score") >= LITERATE_SCORE) / tested).alias("pc_aluno_alfabetizado"),
+        (F.sum("score").cast("double") / tested).alias("vl_media_lp"),
+    )

@@ -9,7 +9,7 @@ import pytest
 from strata.plans.event_reports import live_indicator
 from strata.plans.refresh import landing_sources, require_ok, scheduled_refresh
 from strata.operators.quality import AuditFailed
-from strata.plans.reports import state_result_reconciliation
+from strata.plans.reports import results_from_pupils, state_result_reconciliation
 from strata.sources.lake import Lake
 
 RESULTS = "co_uf long, nu_ano_avaliacao long, co_municipio long, id_tipo_rede long, pc_aluno_alfabetizado double"
@@ -62,3 +62,12 @@ def test_refresh_without_its_sources_is_not_ok(spark, scratch):
     assert tuple(verdict.first()) == (10, 0, 0, None, None, None, False)
     with pytest.raises(AuditFailed):
         require_ok(verdict)
+
+
+def test_results_from_pupils_count_each_once(spark):
+    """Pupils made up for the test: one delivered twice, one absent, and a federal school."""
+    rows = [(1, 2, 10, 1, 743), (1, 2, 10, 1, 743), (1, 2, 10, 2, None), (1, 3, 11, 1, 600), (1, 1, 12, 1, 800), (2, 3, 13, 1, None)]
+    pupils = spark.createDataFrame(rows, "co_municipio long, tp_dependencia long, co_entidade long, nu_aluno long, vl_proficiencia long")
+    assert sorted(map(tuple, results_from_pupils(pupils).collect())) == [
+        (1, 2, 2, 1, 100.0, 743.0), (1, 3, 1, 1, 0.0, 600.0), (1, 5, 4, 3, 100.0 * 2 / 3, 2143 / 3), (2, 3, 1, 0, None, None), (2, 5, 1, 0, None, None),
+    ]
