@@ -50,15 +50,16 @@ def _least_squares(points: list[tuple[int, Column]]) -> tuple[Column, Column, Co
     """Closed-form least-squares line through a row's non-NULL (x, y) points.
 
     Returns the number of points, the slope (NULL with fewer than two points)
-    and the mean point (x̄, ȳ) the line passes through.
+    and the mean point (x̄, ȳ) the line passes through.  Spark may divide before it
+    looks at the number of points, so a division by zero gives NULL.
     """
     pts = [(F.lit(float(x)), y, y.isNotNull()) for x, y in points]
     n = _sum([F.when(has, F.lit(1)).otherwise(F.lit(0)) for _, _, has in pts])
-    xbar = _sum([F.when(has, x).otherwise(F.lit(0.0)) for x, _, has in pts]) / n
-    ybar = _sum([F.coalesce(y, F.lit(0.0)) for _, y, _ in pts]) / n
+    xbar = F.try_divide(_sum([F.when(has, x).otherwise(F.lit(0.0)) for x, _, has in pts]), n)
+    ybar = F.try_divide(_sum([F.coalesce(y, F.lit(0.0)) for _, y, _ in pts]), n)
     sxy = _sum([F.when(has, (x - xbar) * (y - ybar)).otherwise(F.lit(0.0)) for x, y, has in pts])
     sxx = _sum([F.when(has, (x - xbar) * (x - xbar)).otherwise(F.lit(0.0)) for x, _, has in pts])
-    return n, F.when(n >= 2, sxy / sxx), F.struct(xbar.alias("x"), ybar.alias("y"))
+    return n, F.when(n >= 2, F.try_divide(sxy, sxx)), F.struct(xbar.alias("x"), ybar.alias("y"))
 
 
 def _projection(rows: DataFrame, ids: list[str], horizon: int) -> DataFrame:

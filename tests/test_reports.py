@@ -5,11 +5,12 @@ from __future__ import annotations
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from strata.plans.event_reports import live_indicator
 from strata.plans.refresh import landing_sources, require_ok, scheduled_refresh
 from strata.operators.quality import AuditFailed
-from strata.plans.reports import results_from_pupils, state_result_reconciliation
+from strata.plans.reports import results_from_pupils, state_result_reconciliation, target_risk_projection
 from strata.sources.lake import Lake
 
 RESULTS = "co_uf long, nu_ano_avaliacao long, co_municipio long, id_tipo_rede long, pc_aluno_alfabetizado double"
@@ -71,3 +72,11 @@ def test_results_from_pupils_count_each_once(spark):
     assert sorted(map(tuple, results_from_pupils(pupils).collect())) == [
         (1, 2, 2, 1, 100.0, 743.0), (1, 3, 1, 1, 0.0, 600.0), (1, 5, 4, 3, 100.0 * 2 / 3, 2143 / 3), (2, 3, 1, 0, None, None), (2, 5, 1, 0, None, None),
     ]
+
+
+def test_trend_of_lines_with_few_results(spark):
+    results = [(1, None, None, None), (2, 50.0, None, None), (3, 50.0, None, 60.0), (4, 50.0, 55.0, 60.0)]
+    schema = "co_municipio long, pc_alfabetizado_2023 double, pc_alfabetizado_2024 double, pc_alfabetizado_2025 double"
+    lines = spark.createDataFrame(results * 2, schema).withColumns({"tp_rede": F.lit("MUNICIPAL"), "meta_2030": F.lit(90.0)})
+    found = {r[0]: tuple(r)[1:] for r in target_risk_projection(lines).collect()}
+    assert found == {1: (0, None, None, 90.0, None), 2: (1, None, None, 90.0, None), 3: (2, 5.0, 85.0, 90.0, True), 4: (3, 5.0, 85.0, 90.0, True)}
