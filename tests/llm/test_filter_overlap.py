@@ -9,7 +9,9 @@ from itertools import permutations
 
 import pytest
 
+from strata.llm import filter_overlap
 from strata.llm.filter_overlap import audit_filters
+from strata.sources.lake import hadoop_path
 
 SCHEMA = "doc_id long, text string, source string, mask int"
 FAILS = {
@@ -74,6 +76,20 @@ def test_results_do_not_depend_on_the_order_of_files(spark, scratch, rows, batch
         assert row["shapley"] == removed[row["part"], row["filter_order"][row["step"] - 1]]
 
 
+def test_files_are_counted_one_after_another_by_default(spark, scratch, monkeypatch):
+    for i in range(4):
+        rows = [(i * 10 + k, "same text" if k else None, "a", 0) for k in range(3)]
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/documents")
+    labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    folders = []
+    count = filter_overlap.count_masks
+    monkeypatch.setattr(filter_overlap, "count_masks", lambda *given: (folders.append(given[2]), count(*given))[1])
+    copies = audit_filters(f"{scratch}/documents", labels).filter("filter_order = 'EABCD' AND step = 1").first()
+    assert (copies["kept"], copies["removed"]) == (2, 10)
+    fs, folder = hadoop_path(spark, folders[0])
+    assert len(fs.listStatus(folder)) > 1
+
+
 def test_no_documents(spark, scratch):
     spark.createDataFrame([], SCHEMA).write.parquet(f"{scratch}/documents")
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
