@@ -22,6 +22,7 @@ from strata.llm.ngram_join import divide_skip, link_near_duplicates
 from strata.llm.packing import pack_best_fit, tokenize_documents
 from strata.llm.quality_model import describe, fit, score
 from strata.llm.quality_rules import keep_good_documents, quality_verdicts
+from strata.llm import secrets
 from strata.llm.secrets import RECALL, find_secrets, train, train_on, windows
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
@@ -269,6 +270,21 @@ def test_rare_secrets_train_the_network(spark):
     assert train_on(documents) is not None
 
 
+def test_many_tasks_learn_from_all_windows(spark, monkeypatch):
+    # All credentials here are made up for the test.
+    rng = random.Random(15)
+    key = lambda letters: "".join(rng.choice(letters) for _ in range(32))
+    keys = [key("abcdef0123456789") for _ in range(300)]
+    others = ["-".join(rng.choice(PROSE) for _ in range(8)) for _ in range(300)]
+    texts = [f"api_key = {k} and {o}" for k, o in zip(keys, others)]
+    documents = spark.createDataFrame([(t,) for t in texts], "text string")
+    monkeypatch.setattr(secrets, "TASK_WINDOWS", 100)
+    monkeypatch.setattr(secrets, "train", None)  # no fit of a part alone
+    network = train_on(documents)
+    passing = lambda start, end: (network.scores([windows(t, start, end or len(t))[0] for t in texts]) >= network.threshold).mean()
+    assert passing(10, 42) >= 0.9 and passing(47, None) <= 0.1
+
+
 def test_threshold_lets_the_required_share_pass():
     # All credentials here are made up for the test.
     rng = random.Random(14)
