@@ -90,6 +90,26 @@ def test_files_are_counted_one_after_another_by_default(spark, scratch, monkeypa
     assert len(fs.listStatus(folder)) > 1
 
 
+def test_few_parts_for_a_small_input(spark, scratch, monkeypatch):
+    """Each part takes memory in every micro-batch, so the session's number is only an upper limit."""
+    spark.createDataFrame([(1, "a text", "a", 0), (2, "a text", "a", 0)], SCHEMA).write.parquet(f"{scratch}/documents")
+    labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    checkpoints = []
+    count = filter_overlap.count_masks
+    monkeypatch.setattr(filter_overlap, "count_masks", lambda *given: (checkpoints.append(given[3]), count(*given))[1])
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "50")
+    try:
+        assert audit_filters(f"{scratch}/documents", labels).count() == 600
+        assert spark.conf.get(key) == "50"
+    finally:
+        spark.conf.set(key, before)
+    fs, folder = hadoop_path(spark, f"{checkpoints[0]}/state/0")
+    parts = [f for f in fs.listStatus(folder) if f.getPath().getName().isdigit()]
+    assert len(parts) == filter_overlap.LEAST_PARTS
+
+
 def test_no_documents(spark, scratch):
     spark.createDataFrame([], SCHEMA).write.parquet(f"{scratch}/documents")
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
